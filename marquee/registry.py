@@ -14,3 +14,29 @@ JOBS = {
     "revenue_bins": catalog.revenue_bins,
     "complete_row_loss_report": catalog.complete_row_loss_report,
 }
+
+from marquee.plans import profit, quality, typed  # noqa: E402
+
+JOBS.update(
+    {
+        "movies_typed": typed.movies_typed,
+        "metadata_typed": typed.metadata_typed,
+        "credit_features": typed.credit_features,
+        "company_names": typed.company_names,
+        "release_parts": typed.release_parts,
+        "title_match_audit": quality.title_match_audit,
+        "duplicate_metadata_groups": quality.duplicate_metadata_groups,
+        "hot_title_report": quality.hot_title_report,
+        "budget_reconciliation": quality.budget_reconciliation,
+        "source_validation_report": quality.source_validation_report,
+        "studio_leaderboard": profit.studio_leaderboard,
+        "yearly_top_movies": profit.yearly_top_movies,
+        "genre_cooccurrence": profit.genre_cooccurrence,
+        "grade_mix_by_decade": profit.grade_mix_by_decade,
+        "profit_by_genre": profit.profit_by_genre,
+        "profit_by_content_rating": profit.profit_by_content_rating,
+        "profit_by_release_year": profit.profit_by_release_year,
+        "cast_gender_mix_by_year": profit.cast_gender_mix_by_year,
+        "director_stats": profit.director_stats,
+    }
+)
