@@ -40,3 +40,29 @@ JOBS.update(
         "director_stats": profit.director_stats,
     }
 )
+
+from marquee.plans import modelling  # noqa: E402
+
+JOBS.update(
+    {
+        "train_test_assignment": modelling.train_test_assignment,
+        "genre_vocabulary": modelling.genre_vocabulary,
+        "genre_indicators": modelling.genre_indicators,
+        "content_rating_index": modelling.content_rating_index,
+        "grade_label_index": modelling.grade_label_index,
+        "feature_quartiles": modelling.feature_quartiles,
+        "feature_quartiles_approx": modelling.feature_quartiles_approx,
+        "feature_vectors": modelling.feature_vectors,
+        "forest_grade_model": modelling.forest_grade_model,
+        "logistic_grade_model": modelling.logistic_grade_model,
+        "grade_experiment": modelling.grade_experiment,
+        "grade_feature_importance": modelling.grade_feature_importance,
+        "forest_profit_model": modelling.forest_profit_model,
+        "logistic_profit_model": modelling.logistic_profit_model,
+        "profit_experiment": modelling.profit_experiment,
+        "compare_models": modelling.compare_models,
+        "single_feature_auc": modelling.single_feature_auc,
+        "class_probabilities": modelling.class_probabilities,
+        "score_new_movies": modelling.score_new_movies,
+    }
+)
