@@ -66,3 +66,18 @@ JOBS.update(
         "score_new_movies": modelling.score_new_movies,
     }
 )
+
+from marquee.plans import deliveries  # noqa: E402
+
+JOBS.update(
+    {
+        "landing_movie_records": deliveries.landing_movie_records,
+        "landing_metadata_records": deliveries.landing_metadata_records,
+        "landing_quarantine": deliveries.landing_quarantine,
+        "redelivered_files": deliveries.redelivered_files,
+        "late_file_report": deliveries.late_file_report,
+        "movies_upsert": deliveries.movies_upsert,
+        "metadata_upsert": deliveries.metadata_upsert,
+        "refreshed_graded_catalog": deliveries.refreshed_graded_catalog,
+    }
+)
