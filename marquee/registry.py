@@ -81,3 +81,21 @@ JOBS.update(
         "refreshed_graded_catalog": deliveries.refreshed_graded_catalog,
     }
 )
+
+from marquee.plans import chart, estimates, identity, people  # noqa: E402
+
+JOBS.update(
+    {
+        "chart_parse": chart.chart_parse,
+        "chart_catalog_match": chart.chart_catalog_match,
+        "distributor_share": chart.distributor_share,
+        "revenue_vs_chart": chart.revenue_vs_chart,
+        "crew_department_counts": people.crew_department_counts,
+        "person_filmography": people.person_filmography,
+        "frequent_costar_pairs": people.frequent_costar_pairs,
+        "film_identity_clusters": identity.film_identity_clusters,
+        "approx_profit_deciles": estimates.approx_profit_deciles,
+        "approx_distinct_titles": estimates.approx_distinct_titles,
+        "approx_top_companies": estimates.approx_top_companies,
+    }
+)
