@@ -99,3 +99,14 @@ JOBS.update(
         "approx_top_companies": estimates.approx_top_companies,
     }
 )
+
+from marquee.streaming import deliveries as streaming  # noqa: E402
+
+JOBS.update(
+    {
+        "stream_movie_upsert": streaming.stream_movie_upsert,
+        "stream_unique_files": streaming.stream_unique_files,
+        "stream_hourly_arrivals": streaming.stream_hourly_arrivals,
+        "stream_new_movie_scores": streaming.stream_new_movie_scores,
+    }
+)

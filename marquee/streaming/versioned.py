@@ -1,0 +1,54 @@
+"""Versioned tables for idempotent streaming sinks.
+
+A micro-batch ``b`` writes version ``b + 1`` computed only from the newest
+version below it and the batch itself. If the query stops after writing but
+before committing its progress, the replayed batch rewrites the same version
+from the same inputs, so every batch is applied exactly once. Versions live
+in any Hadoop-compatible folder and are listed through Spark's file system.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/v={version:012d}"
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(self.root)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+    def versions(self) -> list[int]:
+        fs, jvm = self._fs()
+        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.root}/v=*/_SUCCESS"))
+        out = []
+        for status in found or []:
+            name = status.getPath().getParent().getName()
+            out.append(int(name.split("=", 1)[1]))
+        return sorted(out)
+
+    def latest_below(self, version: int) -> int | None:
+        older = [v for v in self.versions() if v < version]
+        return older[-1] if older else None
+
+    def read(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(self.path(version))
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(self.path(version))
+
+    def latest(self) -> DataFrame | None:
+        versions = self.versions()
+        return self.read(versions[-1]) if versions else None
+
+    def ensure_initial(self, df: DataFrame) -> None:
+        """Write version 0 (the starting state) unless it already exists."""
+        if 0 not in self.versions():
+            self.write(df, 0)
