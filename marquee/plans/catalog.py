@@ -63,6 +63,7 @@ def credit_scalars(credits: DataFrame, missing_gender: int = 0) -> DataFrame:
     return credits.select(
         F.col("movie_id").try_cast("bigint").alias("movie_id"),
         json_fields.array_count(crew).alias("cast_number"),
+        json_fields.array_count(cast).alias("cast_count"),
         json_fields.known_code(json_fields.field_at(cast, 0, "gender"), missing_gender).alias("first_cast_gender"),
         json_fields.known_code(json_fields.field_at(cast, 1, "gender"), missing_gender).alias("second_cast_gender"),
     )
@@ -125,8 +126,18 @@ def merged_catalog_frame(movies: DataFrame, credits: DataFrame, metadata: DataFr
     return merged_rows(movies, credits, metadata).filter(all_present(MERGED_REQUIRED))
 
 
-def modelling_rows(movies: DataFrame, credits: DataFrame, metadata: DataFrame) -> DataFrame:
-    """The notebook's typed rows: complete, read as numbers, complete again, budget > 1."""
+# Extra per-row features carried alongside the graded columns on request.
+EXTENDED_COLUMNS = ["cast_count", "crew_count", "runtime", "movie_facebook_likes", "companies", "company_count"]
+
+
+def modelling_rows(movies: DataFrame, credits: DataFrame, metadata: DataFrame, extended: bool = False) -> DataFrame:
+    """The notebook's typed rows: complete, read as numbers, complete again, budget > 1.
+
+    With ``extended``, each row also carries the true cast and crew sizes, the
+    runtime, the film's likes and its production companies from the very
+    source rows that produced it.
+    """
+    companies = json_fields.parse_array("production_companies", json_fields.NAMED_ELEMENT)
     movie_columns = {
         "vote_average": F.col("vote_average"),
         "popularity": F.col("popularity"),
@@ -138,16 +149,28 @@ def modelling_rows(movies: DataFrame, credits: DataFrame, metadata: DataFrame) -
         "genres", "content_rating", "budget", "duration", "cast_total_facebook_likes",
         "imdb_score", "num_voted_users", "num_user_for_reviews",
     ]
+    if extended:
+        movie_columns["companies"] = json_fields.names(companies)
+        meta_columns = meta_columns + ["movie_facebook_likes"]
     joined = joined_catalog(movies, credits, metadata, movie_columns, meta_columns)
     complete = joined.filter(all_present(GRADED_REQUIRED))
     typed = complete.withColumns(
         {c: numbers.to_int(c) for c in GRADED_INT_COLUMNS}
         | {c: numbers.to_long(c) for c in GRADED_LONG_COLUMNS}
     )
-    return (
-        typed.filter(all_present(GRADED_REQUIRED) & (F.col("budget") > 1))
-        .withColumn("profit", F.col("revenue") - F.col("budget"))
+    kept = typed.filter(all_present(GRADED_REQUIRED) & (F.col("budget") > 1)).withColumn(
+        "profit", F.col("revenue") - F.col("budget")
     )
+    if extended:
+        kept = kept.withColumns(
+            {
+                "crew_count": F.col("cast_number"),
+                "runtime": numbers.to_int("duration"),
+                "movie_facebook_likes": numbers.to_int("movie_facebook_likes"),
+                "company_count": json_fields.array_count(F.col("companies")),
+            }
+        )
+    return kept
 
 
 def profit_order() -> list:
@@ -226,6 +249,16 @@ def binary_profit_labels(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def extended_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The proposal's extra features per graded row: true cast and crew sizes, runtime,
+    film likes and production companies ('/' kept)."""
+    src = Sources(spark, folder)
+    rows = modelling_rows(src.movies(), src.credits(), src.metadata(), extended=True)
+    order = profit_order() + [F.col(c).asc() for c in EXTENDED_COLUMNS]
+    positioned = global_position(rows, order)
+    return positioned.frame.select("position", "movie_id", *EXTENDED_COLUMNS)
+
+
 def revenue_bins(spark: SparkSession, folder: str, start: int = 81_000_000, width: int = 200_000_000, bins: int = 10) -> DataFrame:
     """One of ``bins`` equal revenue intervals; both end bins are open."""
     raw = F.floor((F.col("revenue") - F.lit(start)) / F.lit(width)) + 1

@@ -12,6 +12,7 @@ JOBS = {
     "contiguous_grades": catalog.contiguous_grades,
     "binary_profit_labels": catalog.binary_profit_labels,
     "revenue_bins": catalog.revenue_bins,
+    "extended_features": catalog.extended_features,
     "complete_row_loss_report": catalog.complete_row_loss_report,
 }
 
