@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from marquee.session import checkpoint_root, shuffle_partitions
 
@@ -46,7 +47,9 @@ def global_position(
     spark = df.sparkSession
     checkpoint_root(spark)
     parts = partitions or shuffle_partitions(spark)
-    keyed = df.withColumn("_tie", F.monotonically_increasing_id())
+    # The range partitioner samples its input before the shuffle reads it, so
+    # keep the input for those two passes instead of computing it twice.
+    keyed = df.withColumn("_tie", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
     full_order = list(order) + [F.col("_tie").asc()]
     staged = (
         keyed.repartitionByRange(parts, *full_order)
@@ -56,6 +59,7 @@ def global_position(
         .drop("_tie")
         .checkpoint(eager=True)
     )
+    keyed.unpersist()
     sizes = (
         staged.groupBy("_part")
         .agg(F.count(F.lit(1)).alias("rows"), F.min("_seq").alias("first"))
