@@ -98,7 +98,13 @@ def band_grade(position: Column, rows: int, gap: int = 1, labels: str = "ABCDE")
 
 
 def boundary_positions(rows: int) -> list[int]:
-    """Band-edge positions whose profits bound each gapped grade, inside [0, rows)."""
+    """Band-edge positions whose profits bound each gapped grade, inside [0, rows).
+
+    Below five rows there are no bands (every row is graded E), so only the
+    first position is reported.
+    """
+    if rows < 5:
+        return [0] if rows > 0 else []
     c = rows // 5
     cand = [0, c - 1, c + 1, 2 * c + 1, 2 * c + 2, 3 * c + 2, 3 * c + 3, 4 * c + 3, 5 * c - 1]
     return sorted({p for p in cand if 0 <= p < rows})
