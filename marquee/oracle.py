@@ -10,8 +10,17 @@ from importlib import resources
 
 
 def sql_text(name: str) -> str:
-    """The reference SQL stored as ``marquee/plans/<name>.sql``."""
-    return resources.files("marquee.plans").joinpath(f"{name}.sql").read_text()
+    """The reference SQL stored as ``marquee/plans/<name>.sql``.
+
+    A file may use the graded catalogue as a relation by writing
+    ``{graded_catalog}``; it is replaced by that file's query.
+    """
+    text = resources.files("marquee.plans").joinpath(f"{name}.sql").read_text()
+    if "{graded_catalog}" in text:
+        text = text.replace("{graded_catalog}", "(" + sql_text("graded_catalog") + ")")
+    if "{merged_catalog}" in text:
+        text = text.replace("{merged_catalog}", "(" + sql_text("merged_catalog") + ")")
+    return text
 
 
 def available() -> list[str]:
