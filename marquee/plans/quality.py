@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import dates, json_fields, numbers, text
-from marquee.sources.schemas import METADATA_COLUMNS
+from marquee.functions.rows import row_digest
+from marquee.sources.schemas import CREDITS_COLUMNS, METADATA_COLUMNS
 from marquee.sources.tables import Sources
 
 
@@ -118,7 +119,9 @@ def source_validation_report(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if("_cast_invalid").alias("cast_invalid"),
         F.count_if(F.col("_known_id").isNull()).alias("unknown_movie"),
     )
-    credit_distinct = credits.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
+    credit_distinct = credits.select(row_digest(CREDITS_COLUMNS).alias("_d")).distinct().agg(
+        F.count(F.lit(1)).alias("_distinct")
+    )
     credit_counts = credit_counts.crossJoin(credit_distinct).withColumn(
         "repeated_row", F.col("_total") - F.col("_distinct")
     )
@@ -128,7 +131,9 @@ def source_validation_report(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("_total"),
         F.count_if(numbers.whole_number("budget").isNull()).alias("budget_unreadable"),
     )
-    distinct_rows = meta.groupBy(*METADATA_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct_rows = meta.groupBy("movie_imdb_link", row_digest(METADATA_COLUMNS).alias("_d")).agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
     per_link = distinct_rows.groupBy("movie_imdb_link").agg(
         F.count(F.lit(1)).alias("_versions"), F.sum("_copies").alias("_rows")
     )
