@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -27,13 +28,19 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        # pandas turns integer columns with NULLs into floats; compare those as integers
+        if v.is_integer() and abs(v) < 2**53:
+            return int(v)
         return round(v, 6)
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.datetime):
+        # DuckDB hands DATE values to pandas as midnight timestamps
+        return v.date() if v.time() == datetime.time(0) else v
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())
