@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.storagelevel import StorageLevel
 
 from marquee.session import checkpoint_root, shuffle_partitions
@@ -33,16 +34,35 @@ class Positioned:
     rows: int
 
 
+def _prefix_sums(weight: str):
+    """Per sorted partition: the running total of ``weight`` before each row."""
+
+    def run(batches):
+        carried = 0
+        for batch in batches:
+            w = batch[weight].fillna(0).astype("int64")
+            batch["_seq"] = w.cumsum() - w + carried
+            carried += int(w.sum())
+            yield batch
+
+    return run
+
+
 def global_position(
     df: DataFrame,
     order: list[Column],
     out: str = "position",
     partitions: int | None = None,
+    weight: str | None = None,
 ) -> Positioned:
     """Add ``out``: the 0-based position of each row when sorted by ``order``.
 
     Rows that tie on the whole of ``order`` are interchangeable only if they are
     identical, so callers should order by enough columns to make that true.
+
+    With ``weight``, each row stands for that many copies: ``out`` is the
+    position of its first copy and ``rows`` counts copies. Collapsing repeated
+    values into weighted rows first makes the sort much smaller.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -51,20 +71,21 @@ def global_position(
     # keep the input for those two passes instead of computing it twice.
     keyed = df.withColumn("_tie", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
     full_order = list(order) + [F.col("_tie").asc()]
-    staged = (
+    ranged = (
         keyed.repartitionByRange(parts, *full_order)
         .sortWithinPartitions(*full_order)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_seq", F.monotonically_increasing_id())
-        .drop("_tie")
-        .checkpoint(eager=True)
     )
+    if weight is None:
+        numbered = ranged.withColumn("_seq", F.monotonically_increasing_id())
+        size = F.count(F.lit(1))
+    else:
+        schema = StructType(list(ranged.schema.fields) + [StructField("_seq", LongType())])
+        numbered = ranged.mapInPandas(_prefix_sums(weight), schema)
+        size = F.coalesce(F.sum(F.col(weight).cast("bigint")), F.lit(0))
+    staged = numbered.drop("_tie").checkpoint(eager=True)
     keyed.unpersist()
-    sizes = (
-        staged.groupBy("_part")
-        .agg(F.count(F.lit(1)).alias("rows"), F.min("_seq").alias("first"))
-        .collect()
-    )
+    sizes = staged.groupBy("_part").agg(size.alias("rows"), F.min("_seq").alias("first")).collect()
     offsets, running = [], 0
     for row in sorted(sizes, key=lambda r: r["_part"]):
         offsets.append((row["_part"], running - row["first"]))

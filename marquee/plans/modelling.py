@@ -20,7 +20,7 @@ from pyspark.storagelevel import StorageLevel
 
 from marquee.operators import evaluation, features
 from marquee.operators.features import CATEGORY, NUMERIC_FEATURES, FeatureLayout
-from marquee.operators.quantiles import value_at_rank
+from marquee.operators.quantiles import values_at_ranks
 from marquee.plans.catalog import graded_catalog
 from marquee.session import scratch_path
 
@@ -85,9 +85,7 @@ def _slot_values(graded: DataFrame, categories: list[str], vocab: list[str]) ->
 def _quartiles(graded: DataFrame, names: list[str], exact: bool) -> DataFrame:
     long = graded.select(F.posexplode("_values").alias("slot", "value"))
     if exact:
-        q1 = value_at_rank(long, ["slot"], "value", 0.25, "q1")
-        q3 = value_at_rank(long, ["slot"], "value", 0.75, "q3")
-        q = q1.join(q3, "slot")
+        q = values_at_ranks(long, ["slot"], "value", {"q1": 0.25, "q3": 0.75})
     else:
         q = long.groupBy("slot").agg(
             F.percentile_approx("value", 0.25, 10_000).alias("q1"), F.percentile_approx("value", 0.75, 10_000).alias("q3")

@@ -46,3 +46,19 @@ def test_band_grades_with_and_without_gap(spark):
 def test_boundary_positions():
     assert boundary_positions(3810) == [0, 761, 763, 1525, 1526, 2288, 2289, 3051, 3809]
     assert boundary_positions(3) == [0]
+
+
+def test_weighted_positions_count_copies(spark):
+    rows = [("a", 3, 5), ("a", 1, 1), ("b", 2, 1000), ("b", 2, 0), ("c", None, 2)]
+    df = spark.createDataFrame(rows, "g string, v int, w long").repartition(3)
+    got = global_position(df, [F.col("g").asc(), F.col("v").asc_nulls_last(), F.col("w").asc()], partitions=2, weight="w")
+    assert got.rows == sum(r[2] for r in rows)
+    # brute force: expand each row into its copies and sort
+    expanded = sorted([(g, v if v is not None else 10**9, w) for g, v, w in rows for _ in range(w)])
+    firsts = {}
+    for i, key in enumerate(expanded):
+        firsts.setdefault(key, i)
+    for r in got.frame.collect():
+        if r["w"] > 0:
+            key = (r["g"], r["v"] if r["v"] is not None else 10**9, r["w"])
+            assert r["position"] == firsts[key]
