@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import dates, json_fields, numbers, text
+from marquee.functions.bins import bin_low, equal_width_bin
 from marquee.operators.positions import Positioned, band_grade, boundary_positions, global_position
 from marquee.sources.tables import Sources
 
@@ -261,11 +262,9 @@ def extended_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_bins(spark: SparkSession, folder: str, start: int = 81_000_000, width: int = 200_000_000, bins: int = 10) -> DataFrame:
     """One of ``bins`` equal revenue intervals; both end bins are open."""
-    raw = F.floor((F.col("revenue") - F.lit(start)) / F.lit(width)) + 1
-    bin_no = F.least(F.greatest(raw, F.lit(1)), F.lit(bins)).cast("int")
+    bin_no = equal_width_bin(F.col("revenue"), start, width, bins)
     return graded_catalog(spark, folder).select(
-        "position", "movie_id", "revenue", bin_no.alias("revenue_bin"),
-        (F.lit(start) + F.lit(width) * (bin_no - 1)).cast("bigint").alias("bin_low"),
+        "position", "movie_id", "revenue", bin_no.alias("revenue_bin"), bin_low(bin_no, start, width).alias("bin_low")
     )
 
 

@@ -192,11 +192,11 @@ def logistic_grade_model(spark: SparkSession, folder: str, model_path: str | Non
 
 
 def _grade_metrics(spark: SparkSession, name: str, fitted: Fitted) -> tuple:
-    preds = _grade_predictions(fitted, fitted.test)
-    stats = preds.agg(
-        F.count(F.lit(1)).alias("n"), F.avg((F.col("predicted_grade") == F.col("profit_grade")).cast("double")).alias("acc")
-    ).first()
-    return (name, fitted.train_rows, stats["n"], stats["acc"])
+    preds = _grade_predictions(fitted, fitted.test).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = preds.count()
+    acc = evaluation.accuracy(preds, label="profit_grade", prediction="predicted_grade")
+    preds.unpersist()
+    return (name, fitted.train_rows, rows, acc)
 
 
 def grade_experiment(spark: SparkSession, folder: str, output_path: str | None = None, model_path: str | None = None) -> DataFrame:
