@@ -76,14 +76,19 @@ def joined_catalog(
     metadata: DataFrame,
     movie_columns: dict,
     metadata_columns: list[str],
+    people: DataFrame | None = None,
 ) -> DataFrame:
-    """movies ⋈ credits on id, then ⋈ metadata on the cleaned title (bag semantics)."""
+    """movies ⋈ credits on id, then ⋈ metadata on the cleaned title (bag semantics).
+
+    ``people`` may pass credit scalars computed (and kept) beforehand, which a
+    streaming job reuses across micro-batches instead of parsing credits again.
+    """
     films = movies.select(
         F.col("id").try_cast("bigint").alias("movie_id"),
         F.col("title"),
         *[expr.alias(name) for name, expr in movie_columns.items()],
     )
-    people = credit_scalars(credits)
+    people = credit_scalars(credits) if people is None else people
     meta = metadata.select(
         "movie_imdb_link",
         text.clean_title("movie_title").alias("_clean_title"),
@@ -131,7 +136,16 @@ def merged_catalog_frame(movies: DataFrame, credits: DataFrame, metadata: DataFr
 EXTENDED_COLUMNS = ["cast_count", "crew_count", "runtime", "movie_facebook_likes", "companies", "company_count"]
 
 
-def modelling_rows(movies: DataFrame, credits: DataFrame, metadata: DataFrame, extended: bool = False) -> DataFrame:
+# Metadata columns the modelling rows read.
+MODELLING_METADATA = [
+    "movie_imdb_link", "movie_title", "genres", "content_rating", "budget", "duration", "cast_total_facebook_likes",
+    "imdb_score", "num_voted_users", "num_user_for_reviews",
+]
+
+
+def modelling_rows(
+    movies: DataFrame, credits: DataFrame, metadata: DataFrame, extended: bool = False, people: DataFrame | None = None
+) -> DataFrame:
     """The notebook's typed rows: complete, read as numbers, complete again, budget > 1.
 
     With ``extended``, each row also carries the true cast and crew sizes, the
@@ -153,7 +167,7 @@ def modelling_rows(movies: DataFrame, credits: DataFrame, metadata: DataFrame, e
     if extended:
         movie_columns["companies"] = json_fields.names(companies)
         meta_columns = meta_columns + ["movie_facebook_likes"]
-    joined = joined_catalog(movies, credits, metadata, movie_columns, meta_columns)
+    joined = joined_catalog(movies, credits, metadata, movie_columns, meta_columns, people)
     complete = joined.filter(all_present(GRADED_REQUIRED))
     typed = complete.withColumns(
         {c: numbers.to_int(c) for c in GRADED_INT_COLUMNS}
