@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.storagelevel import StorageLevel
 
-from marquee.session import checkpoint_root, shuffle_partitions
+from marquee.session import checkpoint_root
 
 
 @dataclass
@@ -66,13 +66,15 @@ def global_position(
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    parts = partitions or shuffle_partitions(spark)
     # The range partitioner samples its input before the shuffle reads it, so
     # keep the input for those two passes instead of computing it twice.
     keyed = df.withColumn("_tie", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
     full_order = list(order) + [F.col("_tie").asc()]
+    # Without an explicit count, adaptive execution may merge adjacent ranges
+    # into partitions of its advisory size; merging keeps the range order.
+    by_range = keyed.repartitionByRange(partitions, *full_order) if partitions else keyed.repartitionByRange(*full_order)
     ranged = (
-        keyed.repartitionByRange(parts, *full_order)
+        by_range
         .sortWithinPartitions(*full_order)
         .withColumn("_part", F.spark_partition_id())
     )

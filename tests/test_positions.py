@@ -2,13 +2,16 @@
 
 import random
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marquee.operators.positions import band_grade, boundary_positions, global_position
 
 
-def test_positions_match_a_full_sort_under_skew(spark):
+@pytest.mark.parametrize("partitions", [5, None])
+def test_positions_match_a_full_sort_under_skew(spark, partitions):
     rng = random.Random(3)
     # a third of the rows share one key, and some rows are exact copies
     rows = [(1000, "hot", i % 3) for i in range(400)]
@@ -16,7 +19,7 @@ def test_positions_match_a_full_sort_under_skew(spark):
     rows += [(None, "null", 0)] * 5
     df = spark.createDataFrame(rows, "v int, k string, w int").repartition(7)
     order = [F.col("v").desc_nulls_last(), F.col("k").asc(), F.col("w").asc()]
-    got = global_position(df, order, partitions=5)
+    got = global_position(df, order, partitions=partitions)
     assert got.rows == len(rows)
     mine = sorted((r["position"], r["v"], r["k"], r["w"]) for r in got.frame.collect())
     brute = df.withColumn("position", F.row_number().over(Window.orderBy(*order)) - 1)
