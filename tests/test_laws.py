@@ -116,3 +116,46 @@ def test_chart_and_medians(spark, small):
         vals = sorted(r["profit"] for r in graded if r["content_rating"] == s["content_rating"])
         assert s["films"] == len(vals)
         assert s["median_profit"] == vals[math.ceil(len(vals) / 2) - 1]
+
+
+def test_heavy_hitter_companies_within_bounds(spark, medium):
+    import json
+
+    from marquee.sources.tables import Sources
+
+    movies = Sources(spark, medium).movies().collect()
+    n = len(movies)
+    truth = {}
+    for r in movies:
+        text = r["production_companies"]
+        try:
+            items = json.loads(text) if text and text.lstrip().startswith("[") else None
+        except ValueError:
+            items = None
+        if not isinstance(items, list):
+            continue
+        for name in {i.get("name") for i in items if isinstance(i, dict)} - {None, ""}:
+            truth[name] = truth.get(name, 0) + 1
+    got = {r["company"]: r["films"] for r in estimates.approx_top_companies(spark, medium).collect()}
+    for name, count in truth.items():
+        if count >= 0.011 * n:
+            assert name in got
+        if count < 0.009 * n:
+            assert name not in got
+    for name, films in got.items():
+        assert abs(films - truth[name]) <= 0.001 * n
+
+
+def test_approximate_quartiles_within_rank_error(spark, medium):
+    exact = {r["slot"]: r for r in modelling.feature_quartiles(spark, medium).collect()}
+    approx = {r["slot"]: r for r in modelling.feature_quartiles_approx(spark, medium).collect()}
+    assert exact.keys() == approx.keys()
+    graded = catalog.graded_catalog(spark, medium).collect()
+    n = len(graded)
+    for name in ["budget", "num_voted_users", "popularity"]:
+        vals = sorted(float(r[name]) for r in graded)
+        slot = next(s for s, r in exact.items() if r["feature"] == name)
+        for col, p in [("q1", 0.25), ("q3", 0.75)]:
+            v = approx[slot][col]
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(k - math.ceil(p * n)) for k in ranks) <= 0.001 * n + 1
