@@ -257,11 +257,14 @@ def contiguous_grades(spark: SparkSession, folder: str) -> DataFrame:
     return g.frame.select("position", "movie_id", "profit", F.col("profit_grade").alias("grade"))
 
 
+def binary_profit_labels_from(graded: DataFrame) -> DataFrame:
+    """1 when a modelling film's revenue exceeds its budget, else 0."""
+    return graded.select("position", "movie_id", (F.col("revenue") > F.col("budget")).cast("int").alias("profitable"))
+
+
 def binary_profit_labels(spark: SparkSession, folder: str) -> DataFrame:
     """1 when a modelling film's revenue exceeds its budget, else 0."""
-    return graded_catalog(spark, folder).select(
-        "position", "movie_id", (F.col("revenue") > F.col("budget")).cast("int").alias("profitable")
-    )
+    return binary_profit_labels_from(graded_catalog(spark, folder))
 
 
 def extended_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,8 +279,13 @@ def extended_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_bins(spark: SparkSession, folder: str, start: int = 81_000_000, width: int = 200_000_000, bins: int = 10) -> DataFrame:
     """One of ``bins`` equal revenue intervals; both end bins are open."""
+    return revenue_bins_from(graded_catalog(spark, folder), start, width, bins)
+
+
+def revenue_bins_from(graded: DataFrame, start: int = 81_000_000, width: int = 200_000_000, bins: int = 10) -> DataFrame:
+    """One of ``bins`` equal revenue intervals of ``width`` from ``start``; both end bins are open."""
     bin_no = equal_width_bin(F.col("revenue"), start, width, bins)
-    return graded_catalog(spark, folder).select(
+    return graded.select(
         "position", "movie_id", "revenue", bin_no.alias("revenue_bin"), bin_low(bin_no, start, width).alias("bin_low")
     )
 

@@ -14,7 +14,11 @@ DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
 
 def approx_profit_deciles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate profit deciles (rank error about n/accuracy) of the modelling films."""
-    graded = graded_catalog(spark, folder)
+    return approx_profit_deciles_from(graded_catalog(spark, folder), accuracy)
+
+
+def approx_profit_deciles_from(graded: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate profit deciles (rank error about n/accuracy) of graded rows."""
     qs = graded.agg(F.percentile_approx("profit", DECILES, accuracy).alias("q"))
     return qs.select(F.posexplode("q").alias("i", "profit_at")).select(
         F.element_at(F.array(*[F.lit(p) for p in DECILES]), F.col("i") + 1).alias("p"), F.col("profit_at").cast("bigint")

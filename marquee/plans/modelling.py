@@ -51,9 +51,18 @@ def genre_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return features.token_vocabulary(graded_catalog(spark, folder))
 
 
+def genre_vocabulary_from(graded: DataFrame) -> DataFrame:
+    """Genre tokens of graded rows with occurrences, films and slot."""
+    return features.token_vocabulary(graded)
+
+
 def genre_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Per graded row: the distinct vocabulary slots of its genres and the vocabulary width."""
-    graded = graded_catalog(spark, folder)
+    return genre_indicators_from(graded_catalog(spark, folder))
+
+
+def genre_indicators_from(graded: DataFrame) -> DataFrame:
+    """Per graded row: the distinct vocabulary slots of its genres and the vocabulary width."""
     vocab = features.vocabulary_list(graded)
     lookup = F.create_map(*[x for i, t in enumerate(vocab) for x in (F.lit(t), F.lit(i))])
     tokens = features.genre_tokens()
@@ -66,9 +75,19 @@ def content_rating_index(spark: SparkSession, folder: str) -> DataFrame:
     return features.category_index(graded_catalog(spark, folder))
 
 
+def content_rating_index_from(graded: DataFrame) -> DataFrame:
+    """Content ratings of graded rows with films, frequency index and one-hot slot."""
+    return features.category_index(graded)
+
+
 def grade_label_index(spark: SparkSession, folder: str) -> DataFrame:
     """Each grade's row count and its frequency-ordered label index."""
-    idx = features.category_index(graded_catalog(spark, folder), "profit_grade")
+    return grade_label_index_from(graded_catalog(spark, folder))
+
+
+def grade_label_index_from(graded: DataFrame) -> DataFrame:
+    """Each grade's row count and its frequency-ordered label index."""
+    idx = features.category_index(graded, "profit_grade")
     return idx.select("profit_grade", "films", F.col("category_index").cast("double").alias("label_index"))
 
 
@@ -103,19 +122,28 @@ def _layout(graded: DataFrame):
 
 def feature_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact lower and upper quartile and scale of every feature slot."""
-    graded, names = _layout(graded_catalog(spark, folder))
-    return _quartiles(graded, names, exact=True)
+    return feature_quartiles_from(graded_catalog(spark, folder))
+
+
+def feature_quartiles_from(graded: DataFrame, exact: bool = True) -> DataFrame:
+    """Lower and upper quartile and scale of every feature slot of graded rows."""
+    values, names = _layout(graded)
+    return _quartiles(values, names, exact=exact)
 
 
 def feature_quartiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles (rank error about n/10000) and scale of every feature slot."""
-    graded, names = _layout(graded_catalog(spark, folder))
-    return _quartiles(graded, names, exact=False)
+    return feature_quartiles_from(graded_catalog(spark, folder), exact=False)
 
 
 def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each graded row's features scaled by inverse quartile range, then L1-normalised."""
-    graded, names = _layout(graded_catalog(spark, folder))
+    return feature_vectors_from(graded_catalog(spark, folder))
+
+
+def feature_vectors_from(graded: DataFrame) -> DataFrame:
+    """Each graded row's features scaled by inverse quartile range, then L1-normalised."""
+    graded, names = _layout(graded)
     scales = [r["scale"] for r in _quartiles(graded, names, exact=True).orderBy("slot").collect()]
     scaled = F.zip_with(F.col("_values"), F.array(*[F.lit(float(s)) for s in scales]), lambda v, s: v * s)
     l1 = F.aggregate(scaled, F.lit(0.0), lambda acc, x: acc + F.abs(x))
@@ -306,7 +334,13 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def single_feature_auc(spark: SparkSession, folder: str) -> DataFrame:
     """ROC area of each numeric feature alone against the profit label."""
-    table = graded_catalog(spark, folder).withColumn("profitable", (F.col("revenue") > F.col("budget")).cast("int"))
+    return single_feature_auc_from(graded_catalog(spark, folder))
+
+
+def single_feature_auc_from(graded: DataFrame) -> DataFrame:
+    """ROC area of each numeric feature alone against the profit label, over graded rows."""
+    spark = graded.sparkSession
+    table = graded.withColumn("profitable", (F.col("revenue") > F.col("budget")).cast("int"))
     table = table.select("profitable", *NUMERIC_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
     counts = table.agg(F.count_if(F.col("profitable") == 1).alias("p"), F.count_if(F.col("profitable") == 0).alias("n")).first()
     rows = [(f, counts["p"], counts["n"], evaluation.roc_area(table, "profitable", f)) for f in NUMERIC_FEATURES]

@@ -18,12 +18,11 @@ def _top_ranked(df: DataFrame, order: list, top: int) -> DataFrame:
     return leaders.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def studio_leaderboard(spark: SparkSession, folder: str, top: int = 50) -> DataFrame:
+def studio_leaderboard_from(graded: DataFrame, movies: DataFrame, top: int = 50) -> DataFrame:
     """Top production companies by total profit of their modelling films."""
-    src = Sources(spark, folder)
-    graded = graded_catalog(spark, folder).select("movie_id", "profit")
+    graded = graded.select("movie_id", "profit")
     parsed = json_fields.parse_array("production_companies", json_fields.NAMED_ELEMENT)
-    companies = src.movies().select(
+    companies = movies.select(
         F.col("id").try_cast("bigint").alias("movie_id"),
         text.distinct_nonempty(json_fields.names(parsed)).alias("companies"),
     )
@@ -37,13 +36,17 @@ def studio_leaderboard(spark: SparkSession, folder: str, top: int = 50) -> DataF
     return ranked.select("rank", "company", "films", "total_profit", "avg_profit")
 
 
-def yearly_top_movies(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+def studio_leaderboard(spark: SparkSession, folder: str, top: int = 50) -> DataFrame:
+    """Top production companies by total profit of their modelling films."""
+    return studio_leaderboard_from(graded_catalog(spark, folder), Sources(spark, folder).movies(), top)
+
+
+def yearly_top_movies_from(graded: DataFrame, top: int = 10) -> DataFrame:
     """The most profitable modelling rows of each release year.
 
     ``row_number`` with a rank filter lets Spark insert a map-side group limit
     before the shuffle, so a year holding many rows sends only ``top`` per task.
     """
-    graded = graded_catalog(spark, folder)
     w = Window.partitionBy("release_year").orderBy(F.col("position").asc())
     return (
         graded.withColumn("rank", F.row_number().over(w))
@@ -52,9 +55,14 @@ def yearly_top_movies(spark: SparkSession, folder: str, top: int = 10) -> DataFr
     )
 
 
-def genre_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+def yearly_top_movies(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    """The most profitable modelling rows of each release year."""
+    return yearly_top_movies_from(graded_catalog(spark, folder), top)
+
+
+def genre_cooccurrence_from(graded: DataFrame) -> DataFrame:
     """How often two genres occur in the same modelling film, with lift."""
-    graded = graded_catalog(spark, folder).select(
+    graded = graded.select(
         text.distinct_nonempty(text.split_multivalue("genres")).alias("tokens")
     )
     singles = graded.select(F.explode("tokens").alias("genre")).groupBy("genre").agg(F.count(F.lit(1)).alias("films_x"))
@@ -77,9 +85,13 @@ def genre_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def grade_mix_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+def genre_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """How often two genres occur in the same modelling film, with lift."""
+    return genre_cooccurrence_from(graded_catalog(spark, folder))
+
+
+def grade_mix_by_decade_from(graded: DataFrame) -> DataFrame:
     """How the profit grades spread over release decades."""
-    graded = graded_catalog(spark, folder)
     counts = (
         graded.withColumn("decade", (F.col("release_year") - F.col("release_year") % 10).cast("int"))
         .groupBy("decade", "profit_grade")
@@ -91,6 +103,11 @@ def grade_mix_by_decade(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def grade_mix_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+    """How the profit grades spread over release decades."""
+    return grade_mix_by_decade_from(graded_catalog(spark, folder))
+
+
 def _profit_stats(rows: DataFrame, key: str) -> DataFrame:
     stats = rows.groupBy(key).agg(
         F.count(F.lit(1)).alias("films"),
@@ -104,24 +121,32 @@ def _profit_stats(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def profit_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+def profit_by_genre_from(graded: DataFrame) -> DataFrame:
     """Films, total, mean and median profit and profitable share per genre token."""
-    graded = graded_catalog(spark, folder)
     rows = graded.select(
         F.explode(text.distinct_nonempty(text.split_multivalue("genres"))).alias("genre"), "profit", "revenue", "budget"
     )
     return _profit_stats(rows, "genre")
 
 
-def profit_by_content_rating(spark: SparkSession, folder: str) -> DataFrame:
+def profit_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Films, total, mean and median profit and profitable share per genre token."""
+    return profit_by_genre_from(graded_catalog(spark, folder))
+
+
+def profit_by_content_rating_from(graded: DataFrame) -> DataFrame:
     """Films, total, mean and median profit and profitable share per content rating."""
-    graded = graded_catalog(spark, folder).select("content_rating", "profit", "revenue", "budget")
+    graded = graded.select("content_rating", "profit", "revenue", "budget")
     return _profit_stats(graded, "content_rating")
 
 
-def profit_by_release_year(spark: SparkSession, folder: str) -> DataFrame:
+def profit_by_content_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Films, total, mean and median profit and profitable share per content rating."""
+    return profit_by_content_rating_from(graded_catalog(spark, folder))
+
+
+def profit_by_release_year_from(graded: DataFrame) -> DataFrame:
     """Yearly budget, revenue and profit totals with mean ratings."""
-    graded = graded_catalog(spark, folder)
     return graded.groupBy("release_year").agg(
         F.count(F.lit(1)).alias("films"),
         F.sum("budget").cast("bigint").alias("total_budget"),
@@ -132,6 +157,11 @@ def profit_by_release_year(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def profit_by_release_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly budget, revenue and profit totals with mean ratings."""
+    return profit_by_release_year_from(graded_catalog(spark, folder))
+
+
 def cast_gender_mix_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Share of films per release year by the recorded gender code of the top-billed cast member."""
     src = Sources(spark, folder)

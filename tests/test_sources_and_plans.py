@@ -51,3 +51,16 @@ def test_shuffle_and_preview(spark):
     again = [r["k"] for r in shuffle_rows(df.repartition(7), "k", seed=1).collect()]
     assert first == again and sorted(first) == list(range(50)) and first != list(range(50))
     assert [r["k"] for r in preview_rows(df, [F.col("k").desc()], 3).collect()] == [49, 48, 47]
+
+
+def test_reports_from_one_graded_table_match_the_jobs(spark, small, scratch):
+    from marquee.plans import reports
+    from marquee.registry import JOBS
+
+    root = os.path.join(scratch, "reports")
+    names = ["profit_by_genre", "studio_leaderboard", "feature_vectors", "grade_label_index"]
+    reports.run_graded_reports(spark, small, root, names)
+    for name in names:
+        got = sorted(map(repr, spark.read.parquet(os.path.join(root, name)).collect()))
+        want = sorted(map(repr, JOBS[name](spark, small).collect()))
+        assert got == want, name
