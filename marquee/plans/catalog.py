@@ -59,15 +59,21 @@ def credit_scalars(credits: DataFrame, missing_gender: int = 0) -> DataFrame:
     ``cast_number`` holds the crew size, as in the original merge, where the
     cast count was overwritten by the crew count.
     """
-    cast = json_fields.parse_array("cast", "struct<gender:int>")
-    crew = json_fields.parse_array("crew", "struct<department:string>")
-    return credits.select(
+    parsed = credits.select(
         F.col("movie_id").try_cast("bigint").alias("movie_id"),
+        json_fields.parse_array("cast", "struct<gender:int>").alias("_cast"),
+        json_fields.parse_array("crew", "struct<department:string>").alias("_crew"),
+    )
+    cast, crew = F.col("_cast"), F.col("_crew")
+    scalars = F.struct(
         json_fields.array_count(crew).alias("cast_number"),
         json_fields.array_count(cast).alias("cast_count"),
         json_fields.known_code(json_fields.field_at(cast, 0, "gender"), missing_gender).alias("first_cast_gender"),
         json_fields.known_code(json_fields.field_at(cast, 1, "gender"), missing_gender).alias("second_cast_gender"),
     )
+    # Emitting the scalars through a generator keeps later filters on them from
+    # being pushed below the parse, which would parse each list a second time.
+    return parsed.select("movie_id", F.inline(F.array(scalars)))
 
 
 def joined_catalog(
@@ -83,10 +89,12 @@ def joined_catalog(
     ``people`` may pass credit scalars computed (and kept) beforehand, which a
     streaming job reuses across micro-batches instead of parsing credits again.
     """
+    # Derived film columns leave through a generator, so filters on them stay
+    # above it instead of re-evaluating their (possibly JSON-parsing) inputs.
     films = movies.select(
         F.col("id").try_cast("bigint").alias("movie_id"),
         F.col("title"),
-        *[expr.alias(name) for name, expr in movie_columns.items()],
+        F.inline(F.array(F.struct(*[expr.alias(name) for name, expr in movie_columns.items()]))),
     )
     people = credit_scalars(credits) if people is None else people
     meta = metadata.select(
@@ -111,7 +119,10 @@ def all_present(columns: list[str]):
 
 def merged_rows(movies: DataFrame, credits: DataFrame, metadata: DataFrame) -> DataFrame:
     """The script's merged rows before the complete-row filter."""
-    companies = json_fields.parse_array("production_companies", json_fields.NAMED_ELEMENT)
+    parsed = movies.withColumn(
+        "_companies", json_fields.parse_array("production_companies", json_fields.NAMED_ELEMENT)
+    )
+    companies = F.col("_companies")
     names = F.transform(json_fields.names(companies), lambda n: text.remove_chars(n, "/"))
     movie_columns = {
         "vote_average": F.col("vote_average"),
@@ -124,7 +135,7 @@ def merged_rows(movies: DataFrame, credits: DataFrame, metadata: DataFrame) -> D
         "genres", "content_rating", "budget", "duration", "cast_total_facebook_likes",
         "imdb_score", "movie_facebook_likes",
     ]
-    return joined_catalog(movies, credits, metadata, movie_columns, meta_columns).select(*MERGED_COLUMNS)
+    return joined_catalog(parsed, credits, metadata, movie_columns, meta_columns).select(*MERGED_COLUMNS)
 
 
 def merged_catalog_frame(movies: DataFrame, credits: DataFrame, metadata: DataFrame) -> DataFrame:
