@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NO_BREAK_SPACE = " "
+NO_BREAK_SPACE = "\u00a0"
 
 # Unicode white space at either end of a text (Java regex, Unicode classes).
 _EDGE_SPACE = r"(?U)^\s+|\s+$"

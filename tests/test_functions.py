@@ -41,9 +41,9 @@ def test_release_parts(spark):
 
 
 def test_clean_title_and_fold(spark):
-    cells = ["Alpha ", "A B", "Alpha ", None]
+    cells = ["Alpha\u00a0", "A\u00a0B", "Alpha ", None]
     assert _one(spark, cells, text.clean_title("c")) == ["Alpha", "A", "Alpha ", None]
-    assert _one(spark, [" The Film ", "THE FILM", "\tthe film \n"], text.fold("c")) == ["the film"] * 3
+    assert _one(spark, [" The Film\u00a0", "THE FILM", "\tthe film \n"], text.fold("c")) == ["the film"] * 3
 
 
 def test_multivalue_split_keeps_empty_tokens(spark):
