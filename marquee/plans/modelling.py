@@ -227,6 +227,17 @@ def _grade_metrics(spark: SparkSession, name: str, fitted: Fitted) -> tuple:
     return (name, fitted.train_rows, rows, acc)
 
 
+def grade_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out counts of each (true grade, predicted grade) pair for the grade forest.
+
+    Shows which grades the forest confuses: with position-based grades,
+    neighbouring bands are expected to mix more than distant ones.
+    """
+    fitted = forest_grade(modelling_table(spark, folder))
+    preds = _grade_predictions(fitted, fitted.test)
+    return preds.groupBy("profit_grade", "predicted_grade").agg(F.count(F.lit(1)).alias("films"))
+
+
 def grade_experiment(spark: SparkSession, folder: str, output_path: str | None = None, model_path: str | None = None) -> DataFrame:
     """Forest and one-vs-rest logistic regression on the profit grade, with hold-out accuracy."""
     table = modelling_table(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)

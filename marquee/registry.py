@@ -45,6 +45,7 @@ JOBS = {
     "forest_grade_model": modelling.forest_grade_model,
     "logistic_grade_model": modelling.logistic_grade_model,
     "grade_experiment": modelling.grade_experiment,
+    "grade_confusion_matrix": modelling.grade_confusion_matrix,
     "grade_feature_importance": modelling.grade_feature_importance,
     "forest_profit_model": modelling.forest_profit_model,
     "logistic_profit_model": modelling.logistic_profit_model,

@@ -57,3 +57,12 @@ def test_roc_area_matches_pair_counting(spark):
     assert abs(evaluation.roc_area(df, "y", "s") - brute) < 1e-12
     hard = spark.createDataFrame([(1, 1), (1, 1), (1, 0), (0, 0), (0, 1)], "y int, p int")
     assert abs(evaluation.balanced_hard_auc(hard, "y", "p") - 7 / 12) < 1e-12
+
+
+def test_confusion_matrix_agrees_with_accuracy(spark, folder):
+    cells = modelling.grade_confusion_matrix(spark, folder).collect()
+    total = sum(r["films"] for r in cells)
+    right = sum(r["films"] for r in cells if r["profit_grade"] == r["predicted_grade"])
+    forest = {r["model"]: r for r in modelling.grade_experiment(spark, folder).collect()}["forest"]
+    assert total == forest["test_rows"]
+    assert abs(right / total - forest["accuracy"]) < 1e-12
