@@ -254,19 +254,36 @@ def grade_experiment(spark: SparkSession, folder: str, output_path: str | None =
     return out
 
 
-def grade_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
-    """Every slot of the grade forest ranked by importance, with per-column sums."""
-    fitted = forest_grade(modelling_table(spark, folder))
+def _importance_table(spark: SparkSession, fitted: Fitted) -> DataFrame:
+    """One row per feature slot of a fitted forest: importance, per-column sum and rank.
+
+    The table has one row per slot (a few dozen), so the unpartitioned
+    windows here run over a bounded input.
+    """
+    from pyspark.sql import Window
+
     weights = fitted.model.featureImportances.toArray().tolist()
     rows = list(zip(fitted.layout.names, fitted.layout.sources, [float(w) for w in weights]))
     table = spark.createDataFrame(rows, "feature string, source_column string, importance double")
-    from pyspark.sql import Window
-
     per_column = F.sum("importance").over(Window.partitionBy("source_column"))
     rank = F.row_number().over(Window.orderBy(F.col("importance").desc(), F.col("feature").asc()))
     return table.select("feature", "source_column", "importance", per_column.alias("column_importance"), rank.cast("int").alias("rank"))
 
 
+def grade_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Every slot of the grade forest ranked by importance, with per-column sums."""
+    return _importance_table(spark, forest_grade(modelling_table(spark, folder)))
+
+
+def profit_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Every slot of the binary profit forest ranked by importance, with per-column sums.
+
+    Set beside the grade forest's ranking, it shows whether the same inputs
+    drive plain profitability and the size of the profit.
+    """
+    return _importance_table(spark, _binary_fit(modelling_table(spark, folder), "forest"))
+
+
 # ---------------------------------------------------------------------------
 # Binary profit models
 

@@ -47,6 +47,7 @@ JOBS = {
     "grade_experiment": modelling.grade_experiment,
     "grade_confusion_matrix": modelling.grade_confusion_matrix,
     "grade_feature_importance": modelling.grade_feature_importance,
+    "profit_feature_importance": modelling.profit_feature_importance,
     "forest_profit_model": modelling.forest_profit_model,
     "logistic_profit_model": modelling.logistic_profit_model,
     "profit_experiment": modelling.profit_experiment,

@@ -66,3 +66,10 @@ def test_confusion_matrix_agrees_with_accuracy(spark, folder):
     forest = {r["model"]: r for r in modelling.grade_experiment(spark, folder).collect()}["forest"]
     assert total == forest["test_rows"]
     assert abs(right / total - forest["accuracy"]) < 1e-12
+
+
+def test_profit_importances_cover_every_slot(spark, folder):
+    rows = modelling.profit_feature_importance(spark, folder).collect()
+    grade = modelling.grade_feature_importance(spark, folder).collect()
+    assert {r["feature"] for r in rows} == {r["feature"] for r in grade}
+    assert abs(sum(r["importance"] for r in rows) - 1) < 1e-6
