@@ -249,13 +249,13 @@ def catalog_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Merged complete rows, modelling rows, band size and profitable modelling rows."""
     src = Sources(spark, folder)
     movies, credits, metadata = src.movies(), src.credits(), src.metadata()
-    merged = merged_catalog_frame(movies, credits, metadata).agg(F.count(F.lit(1)).alias("merged_rows"))
+    merged = merged_catalog_frame(movies, credits, metadata).count()
     model = modelling_rows(movies, credits, metadata).agg(
         F.count(F.lit(1)).alias("graded_rows"),
         F.count_if(F.col("revenue") > F.col("budget")).alias("profitable_rows"),
     )
-    return merged.crossJoin(model).select(
-        "merged_rows",
+    return model.select(
+        F.lit(merged).cast("bigint").alias("merged_rows"),
         "graded_rows",
         F.floor(F.col("graded_rows") / 5).cast("bigint").alias("band_size"),
         F.col("profitable_rows").cast("bigint"),

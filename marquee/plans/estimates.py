@@ -50,5 +50,5 @@ def approx_top_companies(spark: SparkSession, folder: str, share: float = 0.01)
     parsed = json_fields.parse_array("production_companies", json_fields.NAMED_ELEMENT)
     credited = movies.select(F.explode(text.distinct_nonempty(json_fields.names(parsed))).alias("company"))
     counts = credited.groupBy("company").agg(F.count(F.lit(1)).alias("films"))
-    total = movies.agg(F.count(F.lit(1)).alias("_n"))
-    return counts.crossJoin(total).filter(F.col("films") >= F.lit(share) * F.col("_n")).select("company", "films")
+    films = movies.count()
+    return counts.filter(F.col("films") >= F.lit(share * films)).select("company", "films")

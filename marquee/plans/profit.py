@@ -73,14 +73,14 @@ def genre_cooccurrence_from(graded: DataFrame) -> DataFrame:
         .groupBy("genre_a", "genre_b")
         .agg(F.count(F.lit(1)).alias("films"))
     )
-    total = graded.agg(F.count(F.lit(1)).alias("n"))
+    rows = graded.count()
     a = singles.select(F.col("genre").alias("genre_a"), F.col("films_x").alias("films_a"))
     b = singles.select(F.col("genre").alias("genre_b"), F.col("films_x").alias("films_b"))
     return (
-        pairs.join(a, "genre_a").join(b, "genre_b").crossJoin(total)
+        pairs.join(a, "genre_a").join(b, "genre_b")
         .select(
             "genre_a", "genre_b", "films",
-            (F.col("films") * F.col("n") / (F.col("films_a") * F.col("films_b"))).alias("lift"),
+            (F.col("films") * F.lit(rows) / (F.col("films_a") * F.col("films_b"))).alias("lift"),
         )
     )
 

@@ -57,11 +57,11 @@ def hot_title_report(spark: SparkSession, folder: str, top: int = 20) -> DataFra
     """The most frequent cleaned metadata titles with their share of all rows."""
     meta = Sources(spark, folder).metadata().select(text.clean_title("movie_title").alias("clean_title"))
     counts = meta.groupBy("clean_title").agg(F.count(F.lit(1)).alias("rows"))
-    total = meta.agg(F.count(F.lit(1)).alias("total"))
+    total = meta.count()
     leaders = counts.orderBy(F.col("rows").desc(), F.col("clean_title").asc()).limit(top)
     ranked = leaders.withColumn("rank", F.row_number().over(Window.orderBy(F.col("rows").desc(), F.col("clean_title").asc())))
-    return ranked.crossJoin(total).select(
-        F.col("rank").cast("int"), "clean_title", "rows", (F.col("rows") / F.col("total")).alias("share")
+    return ranked.select(
+        F.col("rank").cast("int"), "clean_title", "rows", (F.col("rows") / F.lit(float(total) if total else None)).alias("share")
     )
 
 
@@ -119,12 +119,8 @@ def source_validation_report(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if("_cast_invalid").alias("cast_invalid"),
         F.count_if(F.col("_known_id").isNull()).alias("unknown_movie"),
     )
-    credit_distinct = credits.select(row_digest(CREDITS_COLUMNS).alias("_d")).distinct().agg(
-        F.count(F.lit(1)).alias("_distinct")
-    )
-    credit_counts = credit_counts.crossJoin(credit_distinct).withColumn(
-        "repeated_row", F.col("_total") - F.col("_distinct")
-    )
+    credit_distinct = credits.select(row_digest(CREDITS_COLUMNS).alias("_d")).distinct().count()
+    credit_counts = credit_counts.withColumn("repeated_row", F.col("_total") - F.lit(credit_distinct))
     credit_rules = [("cast_invalid", ""), ("repeated_row", ""), ("unknown_movie", "")]
 
     meta_counts = meta.agg(
@@ -137,12 +133,16 @@ def source_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     per_link = distinct_rows.groupBy("movie_imdb_link").agg(
         F.count(F.lit(1)).alias("_versions"), F.sum("_copies").alias("_rows")
     )
-    link_counts = per_link.agg(
-        F.count(F.lit(1)).alias("_links"),
+    links = per_link.agg(
         F.coalesce(F.sum(F.when(F.col("_versions") > 1, F.col("_rows"))), F.lit(0)).alias("link_repeated"),
-        F.sum("_versions").alias("_distinct"),
+        F.coalesce(F.sum("_versions"), F.lit(0)).alias("distinct_rows"),
+    ).first()
+    meta_counts = meta_counts.withColumns(
+        {
+            "repeated_row": F.col("_total") - F.lit(links["distinct_rows"]),
+            "link_repeated": F.lit(links["link_repeated"]).cast("bigint"),
+        }
     )
-    meta_counts = meta_counts.crossJoin(link_counts).withColumn("repeated_row", F.col("_total") - F.col("_distinct"))
     meta_rules = [("budget_unreadable", ""), ("repeated_row", ""), ("link_repeated", "")]
 
     parts = [
