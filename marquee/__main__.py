@@ -34,7 +34,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in JOBS:
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = SparkSession.builder.appName(f"marquee-{args.job}").getOrCreate()
-    writer = JOBS[args.job](spark, args.folder).write.mode("overwrite")
+    # The default save mode refuses to replace existing data at OUTPUT_PATH.
+    writer = JOBS[args.job](spark, args.folder).write
     if args.format == "csv":
         writer.option("header", True).option("escape", '"').csv(args.output)
     else:

@@ -326,7 +326,7 @@ def run_merged_catalog(spark: SparkSession, movies_path: str, credits_path: str,
 
     merged_catalog_frame(
         tables.movies(spark, movies_path), tables.credits(spark, credits_path), tables.metadata(spark, metadata_path)
-    ).write.mode("overwrite").parquet(output_path)
+    ).write.parquet(output_path)
 
 
 def run_graded_catalog(spark: SparkSession, movies_path: str, credits_path: str, metadata_path: str, output_path: str) -> None:
@@ -335,4 +335,4 @@ def run_graded_catalog(spark: SparkSession, movies_path: str, credits_path: str,
 
     graded_catalog_frames(
         tables.movies(spark, movies_path), tables.credits(spark, credits_path), tables.metadata(spark, metadata_path)
-    ).frame.write.mode("overwrite").parquet(output_path)
+    ).frame.write.parquet(output_path)

@@ -201,8 +201,8 @@ def _grade_predictions(fitted: Fitted, rows: DataFrame) -> DataFrame:
 
 def _save(fitted: Fitted, path: str | None) -> None:
     if path:
-        fitted.features.write().overwrite().save(f"{path}/features")
-        fitted.model.write().overwrite().save(f"{path}/model")
+        fitted.features.write().save(f"{path}/features")
+        fitted.model.write().save(f"{path}/model")
 
 
 def forest_grade_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
@@ -250,7 +250,7 @@ def grade_experiment(spark: SparkSession, folder: str, output_path: str | None =
     table.unpersist()
     out = spark.createDataFrame(rows, "model string, train_rows bigint, test_rows bigint, accuracy double")
     if output_path:
-        out.write.mode("overwrite").parquet(output_path)
+        out.write.parquet(output_path)
     return out
 
 
@@ -344,7 +344,7 @@ def profit_experiment(spark: SparkSession, folder: str, output_path: str | None
     table.unpersist()
     out = spark.createDataFrame(rows, "model string, test_rows bigint, positives bigint, auc_hard double, auc_score double")
     if output_path:
-        out.write.mode("overwrite").parquet(output_path)
+        out.write.parquet(output_path)
     return out
 
 
@@ -408,5 +408,5 @@ def score_new_movies(spark: SparkSession, folder: str, model_path: str | None =
     )
     out = _grade_predictions(fitted, pending).select("movie_id", "movie_imdb_link", "predicted_grade")
     if output_path:
-        out.write.mode("overwrite").parquet(output_path)
+        out.write.parquet(output_path)
     return out

@@ -156,4 +156,4 @@ def source_validation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_source_validation_report(spark: SparkSession, folder: str, output_path: str) -> None:
     """Write the rule-violation report table."""
-    source_validation_report(spark, folder).write.mode("overwrite").parquet(output_path)
+    source_validation_report(spark, folder).write.parquet(output_path)

@@ -48,7 +48,7 @@ def graded_reports(graded: DataFrame, movies: DataFrame, names: list[str] | None
 def run_graded_reports(spark: SparkSession, folder: str, output_root: str, names: list[str] | None = None) -> None:
     """Write ``output_root/graded_catalog`` once, then each report beside it."""
     root = output_root.rstrip("/")
-    catalog.graded_catalog(spark, folder).write.mode("overwrite").parquet(f"{root}/graded_catalog")
+    catalog.graded_catalog(spark, folder).write.parquet(f"{root}/graded_catalog")
     graded = spark.read.parquet(f"{root}/graded_catalog")
     for name, frame in graded_reports(graded, Sources(spark, folder).movies(), names).items():
-        frame.write.mode("overwrite").parquet(f"{root}/{name}")
+        frame.write.parquet(f"{root}/{name}")
