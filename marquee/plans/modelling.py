@@ -164,31 +164,53 @@ class Fitted:
     test: DataFrame
 
 
-def _prepare(table: DataFrame, label: str | None):
+@dataclass
+class Prepared:
+    """Training rows of one split with feature stages fitted on them, shared by several models."""
+
+    table: DataFrame
+    train: DataFrame
+    stages: PipelineModel
+    layout: FeatureLayout
+    rows: int
+
+    def encoded(self, label: str | None = None) -> DataFrame:
+        out = self.stages.transform(features.with_tokens(self.train))
+        return out if label is None else out.withColumn("label", F.col(label).cast("double"))
+
+    def release(self) -> None:
+        self.train.unpersist()
+
+
+def prepare(table: DataFrame, label: str | None) -> Prepared:
+    """Keep the training rows and fit the feature stages (and label index) on them once."""
     train = table.filter(F.col("side") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     stages, layout = features.fit_features(train, label)
     indexer = stages.stages[0]
     layout = FeatureLayout(NUMERIC_FEATURES, list(indexer.labels), layout.vocabulary)
-    return train, stages, layout
+    return Prepared(table, train, stages, layout, train.count())
+
+
+def _fit_with(prepared: Prepared | None, table: DataFrame, label: str | None, fit) -> Fitted:
+    own = prepared is None
+    prep = prepare(table, label) if own else prepared
+    model = fit(prep)
+    if own:
+        prep.release()
+    return Fitted(prep.stages, prep.layout, model, prep.rows, prep.table.filter(F.col("side") == "test"))
 
 
-def forest_grade(table: DataFrame, trees: int = 100, depth: int = 10) -> Fitted:
-    train, stages, layout = _prepare(table, "profit_grade")
-    encoded = stages.transform(features.with_tokens(train))
-    model = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth, seed=SEED).fit(encoded)
-    rows = train.count()
-    train.unpersist()
-    return Fitted(stages, layout, model, rows, table.filter(F.col("side") == "test"))
+def forest_grade(table: DataFrame, trees: int = 100, depth: int = 10, prepared: Prepared | None = None) -> Fitted:
+    """The grade forest; ``prepared`` shares training rows and feature stages with other models."""
+    forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth, seed=SEED)
+    return _fit_with(prepared, table, "profit_grade", lambda p: forest.fit(p.encoded()))
 
 
-def one_vs_rest_grade(table: DataFrame) -> Fitted:
-    train, stages, layout = _prepare(table, "profit_grade")
-    encoded = stages.transform(features.with_tokens(train))
+def one_vs_rest_grade(table: DataFrame, prepared: Prepared | None = None) -> Fitted:
+    """One-vs-rest logistic regression on the grade."""
     base = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, tol=1e-6, fitIntercept=True, regParam=0.0)
-    model = OneVsRest(classifier=base, featuresCol="features", labelCol="label").fit(encoded)
-    rows = train.count()
-    train.unpersist()
-    return Fitted(stages, layout, model, rows, table.filter(F.col("side") == "test"))
+    ovr = OneVsRest(classifier=base, featuresCol="features", labelCol="label")
+    return _fit_with(prepared, table, "profit_grade", lambda p: ovr.fit(p.encoded()))
 
 
 def _grade_predictions(fitted: Fitted, rows: DataFrame) -> DataFrame:
@@ -241,8 +263,10 @@ def grade_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def grade_experiment(spark: SparkSession, folder: str, output_path: str | None = None, model_path: str | None = None) -> DataFrame:
     """Forest and one-vs-rest logistic regression on the profit grade, with hold-out accuracy."""
     table = modelling_table(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-    forest = forest_grade(table)
-    ovr = one_vs_rest_grade(table)
+    prepared = prepare(table, "profit_grade")
+    forest = forest_grade(table, prepared=prepared)
+    ovr = one_vs_rest_grade(table, prepared=prepared)
+    prepared.release()
     root = model_path or scratch_path(spark, "grade-experiment")
     _save(forest, f"{root}/forest")
     _save(ovr, f"{root}/one_vs_rest")
@@ -288,18 +312,14 @@ def profit_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 # Binary profit models
 
 
-def _binary_fit(table: DataFrame, kind: str) -> Fitted:
-    train, stages, layout = _prepare(table, None)
-    encoded = stages.transform(features.with_tokens(train)).withColumn("label", F.col("profitable").cast("double"))
+def _binary_fit(table: DataFrame, kind: str, prepared: Prepared | None = None) -> Fitted:
+    """The binary profit model of ``kind`` ('forest' or 'logistic')."""
     if kind == "forest":
         est = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=20, maxDepth=10, seed=SEED)
     else:
         est = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, tol=1e-6, fitIntercept=True,
                                  regParam=0.0, family="binomial")
-    model = est.fit(encoded)
-    rows = train.count()
-    train.unpersist()
-    return Fitted(stages, layout, model, rows, table.filter(F.col("side") == "test"))
+    return _fit_with(prepared, table, None, lambda p: est.fit(p.encoded("profitable")))
 
 
 def _binary_scores(fitted: Fitted, rows: DataFrame) -> DataFrame:
@@ -335,8 +355,10 @@ def _binary_metrics(name: str, fitted: Fitted) -> tuple:
 def profit_experiment(spark: SparkSession, folder: str, output_path: str | None = None, model_path: str | None = None) -> DataFrame:
     """Forest and logistic regression predicting profit, with hard and score ROC areas."""
     table = modelling_table(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-    forest = _binary_fit(table, "forest")
-    logistic = _binary_fit(table, "logistic")
+    prepared = prepare(table, None)
+    forest = _binary_fit(table, "forest", prepared)
+    logistic = _binary_fit(table, "logistic", prepared)
+    prepared.release()
     root = model_path or scratch_path(spark, "profit-experiment")
     _save(forest, f"{root}/forest")
     _save(logistic, f"{root}/logistic")
@@ -351,8 +373,14 @@ def profit_experiment(spark: SparkSession, folder: str, output_path: str | None
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """All four models' hold-out figures side by side, on one split."""
     table = modelling_table(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-    grade = [_grade_metrics(spark, "forest", forest_grade(table)), _grade_metrics(spark, "one_vs_rest", one_vs_rest_grade(table))]
-    binary = [_binary_metrics("forest", _binary_fit(table, "forest")), _binary_metrics("logistic", _binary_fit(table, "logistic"))]
+    graded = prepare(table, "profit_grade")
+    grade = [_grade_metrics(spark, "forest", forest_grade(table, prepared=graded)),
+             _grade_metrics(spark, "one_vs_rest", one_vs_rest_grade(table, prepared=graded))]
+    graded.release()
+    plain = prepare(table, None)
+    binary = [_binary_metrics("forest", _binary_fit(table, "forest", plain)),
+              _binary_metrics("logistic", _binary_fit(table, "logistic", plain))]
+    plain.release()
     table.unpersist()
     rows = [("grade", m, "accuracy", acc, n) for m, _, n, acc in grade]
     for m, n, _, hard, soft in binary:
@@ -379,11 +407,10 @@ def single_feature_auc_from(graded: DataFrame) -> DataFrame:
 def class_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Per held-out film and grade: the multinomial logistic model's probability."""
     table = modelling_table(spark, folder)
-    train, stages, layout = _prepare(table, "profit_grade")
-    encoded = stages.transform(features.with_tokens(train))
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, tol=1e-6, fitIntercept=True,
-                               regParam=0.0, family="multinomial").fit(encoded)
-    train.unpersist()
+    multinomial = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, tol=1e-6, fitIntercept=True,
+                                     regParam=0.0, family="multinomial")
+    fitted = _fit_with(None, table, "profit_grade", lambda p: multinomial.fit(p.encoded()))
+    model, stages = fitted.model, fitted.features
     labels = stages.stages[-1].labels
     scored = model.transform(stages.transform(features.with_tokens(table.filter(F.col("side") == "test"))))
     names = F.array(*[F.lit(x) for x in labels])
