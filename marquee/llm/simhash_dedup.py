@@ -18,6 +18,7 @@ task as a spanning forest, never as all pairs.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -216,6 +217,25 @@ def near_duplicates(docs: DataFrame, width: int = 4, radius: int = 4, id_col: st
     )
 
 
+def keep_one_of_each(docs: DataFrame, width: int = 4, radius: int = 4) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group the one with the smallest doc_id, columns unchanged.
+
+    Of rows with the same id one stays. Rows without an id cannot be told
+    apart and all stay.
+    """
+    found = near_duplicates(docs, width, radius)
+    kept = found.filter("doc_id = component_id").groupBy(F.col("doc_id").alias("kept_id")).count().checkpoint()
+
+    def rows(condition: str) -> DataFrame:
+        ids = kept.filter(condition).select("kept_id")
+        return docs.join(ids.hint("shuffle_hash"), docs["doc_id"] == ids["kept_id"], "left_semi")
+
+    parts = [docs.filter(docs["doc_id"].isNull()), rows("count = 1")]
+    if not kept.filter("count > 1").isEmpty():
+        parts.append(rows("count > 1").dropDuplicates(["doc_id"]))
+    return reduce(DataFrame.union, parts)
+
+
 def fingerprint_components(spark, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document: four-word shingles, four bits."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), width=4, radius=4)

@@ -66,6 +66,14 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(forward), np.multiply.accumulate(back)
 
 
+def content_hashes(symbols: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of ``symbols[start:stop]`` for each pair, in one pass over the symbols."""
+    forward, back = _powers(1 << max(10, len(symbols).bit_length()))
+    sums = np.zeros(len(symbols) + 1, np.uint64)
+    np.cumsum(symbols * forward[: len(symbols)], out=sums[1:])
+    return mix((sums[stops] - sums[starts]) * back[starts])
+
+
 class Words:
     """The words of a batch of texts: ``starts`` and ``ends`` in the flat bytes.
 
@@ -88,11 +96,5 @@ class Words:
 
     def hashes(self, fold: np.ndarray | None = None) -> np.ndarray:
         """A 64-bit hash of each word's bytes, after mapping them through ``fold``."""
-        n = len(self.data)
-        if not len(self.starts):
-            return np.zeros(0, np.uint64)
-        forward, back = _powers(1 << max(10, (n - 1).bit_length()))
-        sums = np.zeros(n + 1, np.uint64)
         data = self.data if fold is None else fold[self.data]
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * forward[:n], out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * back[self.starts])
+        return content_hashes(data.astype(np.uint64) + np.uint64(1), self.starts, self.ends)
