@@ -59,7 +59,7 @@ def anchor_runs(symbols: np.ndarray, first: np.ndarray, window: int, gram: int)
     return text, start - first[text], count, grams[place[begin]].view(np.int64), content
 
 
-def recurring_runs(docs: DataFrame, symbols_of, window: int, gram: int) -> DataFrame:
+def recurring_runs(docs: DataFrame, symbols_of, window: int, gram: int, batch_bytes: int = 4 << 20) -> DataFrame:
     """(key, runs) of the texts of ``docs`` (key, rank, text) that hold windows which may occur elsewhere.
 
     ``symbols_of`` turns an Arrow column of texts into the arguments of
@@ -70,7 +70,7 @@ def recurring_runs(docs: DataFrame, symbols_of, window: int, gram: int) -> DataF
     checkpoint_root(docs.sparkSession)
 
     def run(batches):
-        for batch in bounded(batches, "text", 4 << 20):
+        for batch in bounded(batches, "text", batch_bytes):
             text, start, count, anchor, content = anchor_runs(*symbols_of(batch.column("text")), window, gram)
             rank, key = batch.column("rank").to_numpy()[text], batch.column("key").to_numpy()[text]
             # Rows with the same id are one place: its runs count once.

@@ -102,7 +102,7 @@ def repeated_stretches(docs: DataFrame, window: int) -> DataFrame:
     return located.unionByName(copies)
 
 
-def _ranked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def ranked_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Adds key (equal for equal rows) and rank (the id; rows without one come last)."""
     rank = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
     return docs.select(F.xxhash64(id_col, text_col).alias("key"), rank.alias("rank"), F.col(text_col).alias("text"))
@@ -119,7 +119,7 @@ def cut_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_
     others. Rows with equal ids count as one place, so repeated rows do not
     remove each other. Other columns are ignored.
     """
-    ranked = _ranked(docs, id_col, text_col)
+    ranked = ranked_texts(docs, id_col, text_col)
     whole = with_cuts(ranked, repeated_stretches(ranked, window))
 
     def cut(batches):
@@ -162,7 +162,7 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     text = plain[docs.columns.index("text")]
     renamed = docs.toDF(*plain)
     keyed = renamed.withColumn("key", F.xxhash64(plain[docs.columns.index("doc_id")], text))
-    whole = with_cuts(keyed, repeated_stretches(_ranked(docs, "doc_id", "text"), window)).select(*plain, "cuts")
+    whole = with_cuts(keyed, repeated_stretches(ranked_texts(docs, "doc_id", "text"), window)).select(*plain, "cuts")
 
     def cut(batches):
         for batch in bounded(batches, text, 4 << 20):

@@ -55,6 +55,6 @@ def test_odd_rows(spark):
     rows = [(i, "you idiot " * 3 if i % 2 else "good day to you", i % 2) for i in range(40)] + [(None, "1d10t", None), (50, None, 1), (51, "", 0), (52, "good day to you " * 30_000, 0), (0, "good day to you", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, label int").selectExpr("*", "1 as total", "2 as score")
     scores = {r.doc_id: r.score for r in ToxicityModel(docs, docs).score(docs, ["doc_id"]).collect()}
-    assert len(scores) == 44 and scores[None] > 0.5 > scores[51] and scores[1] > 0.5 > scores[0]
+    assert len(scores) == 44 and scores[None] > 0.5 and scores[None] > scores[51] > scores[0] and scores[1] > 0.5 > scores[0]
     assert {r.score for r in ToxicityModel(docs, docs.limit(0)).score(docs, ["doc_id"]).collect()} == {0.5}
     assert ToxicityModel(docs.limit(0), docs.limit(0)).score(docs.limit(0), ["doc_id"]).collect() == []
