@@ -8,8 +8,7 @@ character longer, in the order of that character. After round h the suffixes
 stand in the order of their first h characters, and the boundaries between
 unequal ones are known, which gives the common prefixes without ever comparing
 or sorting whole suffixes. A suffix that has become unique leaves, because all
-longer ones are unique too. What is left after as many rounds as the string is
-long are the repeated intervals.
+longer ones are unique too. What is left once the strings are long enough are the repeated intervals.
 """
 
 from __future__ import annotations
@@ -26,6 +25,9 @@ from marquee.llm.text_batches import bounded, flat_bytes
 #: Bytes hashed together to find an anchor.
 GRAM = 32
 
+#: Suffixes refined together.
+PART = 1 << 16
+
 
 def _byte_symbols(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = flat_bytes(column)
@@ -48,22 +50,37 @@ def repeated_intervals(texts: list[bytes], length: int) -> tuple[np.ndarray, np.
     first = np.zeros(len(spaced), bool)
     first[begins[:-1] + gap] = True
 
-    suffix = np.arange(begins[-1] + len(texts), dtype=np.int32)
-    block = np.zeros(len(suffix), np.int32)
-    for _ in range(length):
-        longer = ~first[suffix]
-        suffix, block = suffix[longer] - 1, block[longer]
-        if not len(suffix):
-            break
-        before = spaced[suffix]
+    # Two characters a round halve the rounds: entry i holds characters i and i + 1.
+    pairs = (spaced.astype(np.uint16) << 8) | np.r_[spaced[1:], np.uint8(0)]
+    second = first | np.r_[False, first[:-1]]
+
+    def refine(suffix: np.ndarray, block: np.ndarray, step: int = 2) -> tuple[np.ndarray, np.ndarray]:
+        """One round; blocks are numbered in order and hold suffixes with equal beginnings."""
+        longer = ~(first if step == 1 else second)[suffix]
+        suffix, block = suffix[longer] - step, block[longer]
+        before = (spaced if step == 1 else pairs)[suffix]
         order = np.argsort(before, kind="stable")
         suffix, block, before = suffix[order], block[order], before[order]
-        begin = np.flatnonzero(np.r_[True, (before[1:] != before[:-1]) | (block[1:] != block[:-1])])
+        begin = np.flatnonzero(np.r_[True, (before[1:] != before[:-1]) | (block[1:] != block[:-1])][: len(suffix)])
         counts = np.diff(np.r_[begin, len(suffix)])
-        shared = np.repeat(counts > 1, counts)
-        suffix = suffix[shared]
+        suffix = suffix[np.repeat(counts > 1, counts)]
         counts = counts[counts > 1]
-        block = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        return suffix, np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+
+    suffix = np.arange(begins[-1] + len(texts), dtype=np.int32)
+    block = np.zeros(len(suffix), np.int32)
+    suffix, block = refine(suffix, block, 2 - length % 2)
+    # Blocks never meet again, so they go on in parts that fit into the processor's cache.
+    ends = np.flatnonzero(np.r_[block[1:] != block[:-1], True][: len(block)]) + 1
+    cuts = np.unique(ends[np.searchsorted(ends, np.arange(PART, len(suffix) + PART, PART).clip(max=len(suffix)))]) if len(ends) else []
+    found = []
+    for part in zip(np.split(suffix, cuts), np.split(block, cuts), strict=True):
+        for _ in range((length - 1) // 2):
+            if not len(part[0]):
+                break
+            part = refine(*part)
+        found.append(part[0])
+    suffix = np.concatenate(found)
     suffix = np.sort(suffix).astype(np.int64)
     text = np.searchsorted(begins[:-1] + gap, suffix, side="right") - 1
     return text, suffix - (begins[:-1] + gap)[text]
