@@ -22,8 +22,9 @@ def _col(c) -> Column:
 
 def parse_array(c, element: str) -> Column:
     """Parse a JSON array cell into ``array<element>``; NULL unless it is a valid array."""
-    c = _col(c)
-    return F.when(F.ltrim(c).startswith("["), F.from_json(c, f"array<{element}>"))
+    c = F.btrim(_col(c), F.lit(" \t\r\n"))
+    # The parser stops after the first value, so text behind the array has to be ruled out here.
+    return F.when(c.startswith("[") & c.endswith("]"), F.from_json(c, f"array<{element}>"))
 
 
 def array_count(parsed: Column) -> Column:

@@ -32,8 +32,9 @@ def to_long(c) -> Column:
 
 
 def to_double(c) -> Column:
-    """Decimal text read as a double; NULL if unreadable."""
-    return F.trim(_col(c)).try_cast("double")
+    """Decimal text read as a double; NULL if unreadable (names such as NaN and type suffixes included)."""
+    plain = F.trim(_col(c))
+    return F.when(plain.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), plain.try_cast("double"))
 
 
 def whole_number(c) -> Column:

@@ -1,8 +1,7 @@
 """Feature encoding for the profit models.
 
 Vocabularies and category indices are computed with Spark aggregations (their
-size is the number of distinct categories, capped like MLlib's
-CountVectorizer), then handed to MLlib stages, so the slot order is fixed by
+size is the number of distinct categories), then handed to MLlib stages, so the slot order is fixed by
 a documented rule instead of partition-dependent tie breaking.
 """
 
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import text
+from marquee.operators.positions import global_position
 
 # The twelve numeric model features, in vector order.
 NUMERIC_FEATURES = [
@@ -33,7 +33,6 @@ NUMERIC_FEATURES = [
 
 CATEGORY = "content_rating"
 MULTI = "genres"
-MAX_VOCABULARY = 1 << 18
 
 
 def genre_tokens(col: str = MULTI):
@@ -54,14 +53,12 @@ def token_vocabulary(rows: DataFrame, col: str = MULTI) -> DataFrame:
         F.count(F.lit(1)).alias("films")
     )
     order = [F.col("occurrences").desc(), F.col("token").asc()]
-    ranked = occurrences.join(films, "token").orderBy(*order).limit(MAX_VOCABULARY)
-    return ranked.withColumn("slot", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int")).select(
-        "token", "occurrences", "films", "slot"
-    )
+    ranked = global_position(occurrences.join(films, "token"), order, out="slot").frame
+    return ranked.select("token", "occurrences", "films", F.col("slot").cast("int"))
 
 
 def vocabulary_list(rows: DataFrame, col: str = MULTI) -> list[str]:
-    """The token vocabulary in slot order (bounded by ``MAX_VOCABULARY``)."""
+    """The token vocabulary in slot order (the feature encoders need it as a list)."""
     return [r["token"] for r in token_vocabulary(rows, col).orderBy("slot").collect()]
 
 

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from marquee.functions import dates, json_fields, numbers, text
 from marquee.functions.bins import bin_low, equal_width_bin
+from marquee.operators.features import seeded_unit
 from marquee.operators.positions import Positioned, band_grade, boundary_positions, global_position
+from marquee.session import checkpoint_root
 from marquee.sources.tables import Sources
 
 # Columns of the merged table (the script's variant) whose nulls drop a row.
@@ -155,13 +157,15 @@ MODELLING_METADATA = [
 
 
 def modelling_rows(
-    movies: DataFrame, credits: DataFrame, metadata: DataFrame, extended: bool = False, people: DataFrame | None = None
+    movies: DataFrame, credits: DataFrame, metadata: DataFrame, extended: bool = False, people: DataFrame | None = None,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """The notebook's typed rows: complete, read as numbers, complete again, budget > 1.
 
     With ``extended``, each row also carries the true cast and crew sizes, the
     runtime, the film's likes and its production companies from the very
-    source rows that produced it.
+    source rows that produced it. ``carried`` columns of ``movies`` pass
+    through, which tells rows of a repeated film apart.
     """
     companies = json_fields.parse_array("production_companies", json_fields.NAMED_ELEMENT)
     movie_columns = {
@@ -170,7 +174,7 @@ def modelling_rows(
         "revenue": F.col("revenue"),
         "release_year": dates.text_year("release_date"),
         "release_month": dates.text_month("release_date"),
-    }
+    } | {c: F.col(c) for c in carried}
     meta_columns = [
         "genres", "content_rating", "budget", "duration", "cast_total_facebook_likes",
         "imdb_score", "num_voted_users", "num_user_for_reviews",
@@ -223,10 +227,34 @@ def graded(spark: SparkSession, folder: str, gap: int = 1) -> Positioned:
     return graded_catalog_frames(src.movies(), src.credits(), src.metadata(), gap=gap)
 
 
+def modelling_films(spark: SparkSession, folder: str, reused: bool = False) -> DataFrame:
+    """The rows of the graded catalogue without position and grade, so nothing has to be sorted.
+
+    ``reused`` writes them to the checkpoint folder, for jobs that read them more than once.
+    """
+    src = Sources(spark, folder)
+    rows = modelling_rows(src.movies(), src.credits(), src.metadata())
+    if reused:
+        checkpoint_root(spark)
+        return rows.checkpoint()
+    return rows
+
+
+def shuffled(graded: DataFrame, seed: int = 42) -> DataFrame:
+    """Graded rows with ``shuffled_position``, their place in a random order that depends on the seed alone."""
+    order = [seeded_unit(seed, "position"), F.col("position")]
+    return global_position(graded, order, out="shuffled_position").frame
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables
 
 
+def shuffle_rows(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """The graded films in random order, to undo the sort by profit before training."""
+    return shuffled(graded_catalog(spark, folder), seed).select("shuffled_position", "position", "movie_id", "profit_grade")
+
+
 def merged_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Films, credits and title metadata merged into complete rows (the original script)."""
     src = Sources(spark, folder)
@@ -246,16 +274,27 @@ def grade_boundaries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Merged complete rows, modelling rows, band size and profitable modelling rows."""
+    """Merged complete rows, modelling rows, band size and profitable modelling rows, counted over one merge."""
     src = Sources(spark, folder)
-    movies, credits, metadata = src.movies(), src.credits(), src.metadata()
-    merged = merged_catalog_frame(movies, credits, metadata).count()
-    model = modelling_rows(movies, credits, metadata).agg(
-        F.count(F.lit(1)).alias("graded_rows"),
-        F.count_if(F.col("revenue") > F.col("budget")).alias("profitable_rows"),
+    movie_columns = {c: F.col(c) for c in ("vote_average", "popularity", "revenue")} | {
+        "release_year": dates.text_year("release_date"),
+        "release_month": dates.text_month("release_date"),
+        "production_companies": json_fields.parse_array("production_companies", json_fields.NAMED_ELEMENT).isNotNull(),
+    }
+    meta_columns = [*(c for c in MODELLING_METADATA if c not in ("movie_imdb_link", "movie_title")), "movie_facebook_likes"]
+    joined = joined_catalog(src.movies(), src.credits(), src.metadata(), movie_columns, meta_columns)
+    merged = all_present([c for c in MERGED_REQUIRED if c != "production_companies"]) & F.col("production_companies")
+    number = {c: numbers.to_int(c) for c in GRADED_INT_COLUMNS} | {c: numbers.to_long(c) for c in GRADED_LONG_COLUMNS}
+    model = all_present(GRADED_REQUIRED) & (number["budget"] > 1)
+    for value in number.values():
+        model = model & value.isNotNull()
+    counts = joined.agg(
+        F.count_if(merged).alias("merged_rows"),
+        F.count_if(model).alias("graded_rows"),
+        F.count_if(model & (number["revenue"] > number["budget"])).alias("profitable_rows"),
     )
-    return model.select(
-        F.lit(merged).cast("bigint").alias("merged_rows"),
+    return counts.select(
+        "merged_rows",
         "graded_rows",
         F.floor(F.col("graded_rows") / 5).cast("bigint").alias("band_size"),
         F.col("profitable_rows").cast("bigint"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import json_fields, text
-from marquee.plans.catalog import graded_catalog
+from marquee.plans.catalog import modelling_films
 from marquee.sources.tables import Sources
 
 DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
@@ -14,7 +14,7 @@ DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
 
 def approx_profit_deciles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate profit deciles (rank error about n/accuracy) of the modelling films."""
-    return approx_profit_deciles_from(graded_catalog(spark, folder), accuracy)
+    return approx_profit_deciles_from(modelling_films(spark, folder), accuracy)
 
 
 def approx_profit_deciles_from(graded: DataFrame, accuracy: int = 10_000) -> DataFrame:

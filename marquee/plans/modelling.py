@@ -20,8 +20,9 @@ from pyspark.storagelevel import StorageLevel
 
 from marquee.operators import evaluation, features
 from marquee.operators.features import CATEGORY, NUMERIC_FEATURES, FeatureLayout
+from marquee.operators.positions import global_position
 from marquee.operators.quantiles import values_at_ranks
-from marquee.plans.catalog import graded_catalog
+from marquee.plans.catalog import graded_catalog, modelling_films
 from marquee.session import scratch_path
 
 SEED = 42
@@ -48,7 +49,7 @@ def train_test_assignment(spark: SparkSession, folder: str) -> DataFrame:
 
 def genre_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Genre tokens with occurrences, films and slot, most frequent first."""
-    return features.token_vocabulary(graded_catalog(spark, folder))
+    return features.token_vocabulary(modelling_films(spark, folder, reused=True))
 
 
 def genre_vocabulary_from(graded: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def genre_indicators_from(graded: DataFrame) -> DataFrame:
 
 def content_rating_index(spark: SparkSession, folder: str) -> DataFrame:
     """Content ratings with films, frequency index and one-hot slot."""
-    return features.category_index(graded_catalog(spark, folder))
+    return features.category_index(modelling_films(spark, folder))
 
 
 def content_rating_index_from(graded: DataFrame) -> DataFrame:
@@ -122,7 +123,7 @@ def _layout(graded: DataFrame):
 
 def feature_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact lower and upper quartile and scale of every feature slot."""
-    return feature_quartiles_from(graded_catalog(spark, folder))
+    return feature_quartiles_from(modelling_films(spark, folder, reused=True))
 
 
 def feature_quartiles_from(graded: DataFrame, exact: bool = True) -> DataFrame:
@@ -133,7 +134,7 @@ def feature_quartiles_from(graded: DataFrame, exact: bool = True) -> DataFrame:
 
 def feature_quartiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles (rank error about n/10000) and scale of every feature slot."""
-    return feature_quartiles_from(graded_catalog(spark, folder), exact=False)
+    return feature_quartiles_from(modelling_films(spark, folder, reused=True), exact=False)
 
 
 def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,6 +235,19 @@ def forest_grade_model(spark: SparkSession, folder: str, model_path: str | None
     return _grade_predictions(fitted, fitted.test).select("position", "movie_id", "profit_grade", "predicted_grade")
 
 
+def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The forest's held-out predictions beside their labels and feature vectors, numbered by profit position."""
+    fitted = forest_grade(modelling_table(spark, folder))
+    labels = fitted.features.stages[-1].labels
+    scored = _grade_predictions(fitted, fitted.test).select(
+        "position", "movie_id", "prediction",
+        (F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("profit_grade")) - 1).cast("double").alias("indexed_label"),
+        vector_to_array("features").alias("normalized_features"),
+    )
+    numbered = global_position(scored, [F.col("position")], out="_row").frame
+    return numbered.select((F.col("_row") + 1).alias("row_no"), "position", "movie_id", "prediction", "indexed_label", "normalized_features")
+
+
 def logistic_grade_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Held-out grade predictions of one-vs-rest logistic regression (model saved)."""
     fitted = one_vs_rest_grade(modelling_table(spark, folder))
@@ -390,7 +404,7 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def single_feature_auc(spark: SparkSession, folder: str) -> DataFrame:
     """ROC area of each numeric feature alone against the profit label."""
-    return single_feature_auc_from(graded_catalog(spark, folder))
+    return single_feature_auc_from(modelling_films(spark, folder, reused=True))
 
 
 def single_feature_auc_from(graded: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import dates, json_fields, numbers, text
 from marquee.operators.quantiles import value_at_rank
-from marquee.plans.catalog import graded_catalog
+from marquee.plans.catalog import graded_catalog, modelling_films
 from marquee.sources.schemas import METADATA_COLUMNS
 from marquee.sources.tables import Sources
 
@@ -38,7 +38,7 @@ def studio_leaderboard_from(graded: DataFrame, movies: DataFrame, top: int = 50)
 
 def studio_leaderboard(spark: SparkSession, folder: str, top: int = 50) -> DataFrame:
     """Top production companies by total profit of their modelling films."""
-    return studio_leaderboard_from(graded_catalog(spark, folder), Sources(spark, folder).movies(), top)
+    return studio_leaderboard_from(modelling_films(spark, folder), Sources(spark, folder).movies(), top)
 
 
 def yearly_top_movies_from(graded: DataFrame, top: int = 10) -> DataFrame:
@@ -80,14 +80,14 @@ def genre_cooccurrence_from(graded: DataFrame) -> DataFrame:
         pairs.join(a, "genre_a").join(b, "genre_b")
         .select(
             "genre_a", "genre_b", "films",
-            (F.col("films") * F.lit(rows) / (F.col("films_a") * F.col("films_b"))).alias("lift"),
+            (F.col("films").cast("double") * rows / (F.col("films_a").cast("double") * F.col("films_b"))).alias("lift"),
         )
     )
 
 
 def genre_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     """How often two genres occur in the same modelling film, with lift."""
-    return genre_cooccurrence_from(graded_catalog(spark, folder))
+    return genre_cooccurrence_from(modelling_films(spark, folder, reused=True))
 
 
 def grade_mix_by_decade_from(graded: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def profit_by_genre_from(graded: DataFrame) -> DataFrame:
 
 def profit_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Films, total, mean and median profit and profitable share per genre token."""
-    return profit_by_genre_from(graded_catalog(spark, folder))
+    return profit_by_genre_from(modelling_films(spark, folder, reused=True))
 
 
 def profit_by_content_rating_from(graded: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def profit_by_content_rating_from(graded: DataFrame) -> DataFrame:
 
 def profit_by_content_rating(spark: SparkSession, folder: str) -> DataFrame:
     """Films, total, mean and median profit and profitable share per content rating."""
-    return profit_by_content_rating_from(graded_catalog(spark, folder))
+    return profit_by_content_rating_from(modelling_films(spark, folder, reused=True))
 
 
 def profit_by_release_year_from(graded: DataFrame) -> DataFrame:
@@ -159,7 +159,7 @@ def profit_by_release_year_from(graded: DataFrame) -> DataFrame:
 
 def profit_by_release_year(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly budget, revenue and profit totals with mean ratings."""
-    return profit_by_release_year_from(graded_catalog(spark, folder))
+    return profit_by_release_year_from(modelling_films(spark, folder, reused=True))
 
 
 def cast_gender_mix_by_year(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,8 @@ from marquee.plans import catalog, chart, deliveries, estimates, identity, model
 from marquee.streaming import deliveries as streaming
 
 JOBS = {
+    "shuffle_rows": catalog.shuffle_rows,
+    "preview_rows": modelling.preview_rows,
     "merged_catalog": catalog.merged_catalog,
     "graded_catalog": catalog.graded_catalog,
     "grade_boundaries": catalog.grade_boundaries,

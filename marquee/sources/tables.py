@@ -2,15 +2,18 @@
 
 A source location may hold CSV (the original exports: header line, quoted
 multi-line cells, ``""`` for a quote) or Parquet. Either way the job sees the
-declared schema: CSV is parsed with it directly, and Parquet columns are
-projected and cast to it, so only the declared columns are scanned.
+declared schema: CSV columns are matched to it by header name, and Parquet
+columns are projected and cast to it, so only the declared columns are scanned.
 """
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marquee.sources import schemas
 
@@ -19,23 +22,41 @@ def _is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith(".csv")
 
 
+def _headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``path`` by their header line; only the header of each file reaches the planner."""
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    numbered = lines.filter("start = 0").withColumn("line", F.monotonically_increasing_id())
+    first = numbered.groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    found: dict[tuple[str, ...], list[str]] = {}
+    for row in first.collect():
+        found.setdefault(tuple(next(csv.reader([row["header"].removeprefix("\ufeff")]), [])), []).append(row["file"])
+    return found
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV export with a header, newlines inside quoted cells and ``""`` escapes.
+    """Read CSV exports as text, matching columns by header name.
 
-    A multi-line CSV file cannot be split, so each file is one task; the caller
-    should point this at a folder of many files for parallelism.
+    Cells may be quoted, span lines and hold ``""`` for a quote; a backslash is
+    an ordinary character and an empty cell is null. Files may order their
+    columns differently and have more than the declared ones; a file that lacks
+    one raises ValueError. A header has to fit on one line. A multi-line file
+    cannot be split, so point this at a folder of many files for parallelism.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    parts = []
+    for header, files in _headers(spark, path).items():
+        missing = [c for c in schema.names if c not in header]
+        if missing:
+            raise ValueError(f"{files[0]} lacks the columns {', '.join(missing)}")
+        # Plain names allow for repeated headers; the first column of a name counts.
+        names = StructType([StructField(f"c{i}", StringType()) for i in range(len(header))])
+        rows = (
+            spark.read.schema(names).option("header", True).option("multiLine", True).option("quote", '"').option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("maxCharsPerColumn", -1)
+            .option("mode", "PERMISSIVE").csv(files)
+        )
+        cells = [F.nullif(F.col(f"c{header.index(f.name)}"), F.lit("")).cast(f.dataType).alias(f.name) for f in schema.fields]
+        parts.append(rows.select(cells))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 
 
 def read_source(spark: SparkSession, path: str, schema: StructType, fmt: str | None = None) -> DataFrame:
@@ -74,6 +95,11 @@ def landing(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def source_cells(frame: DataFrame, source: str) -> DataFrame:
+    """(source, cells): the values of every row as text, in column order."""
+    return frame.select(F.lit(source).alias("source"), F.array(*[F.col(c).cast("string") for c in frame.columns]).alias("cells"))
+
+
 class Sources:
     """The raw tables of one folder, read with their declared schemas."""
 
