@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.text_batches import bounded, content_hashes, mix
+from marquee.llm.text_batches import bounded, content_hashes, limit_batches, mix
 from marquee.session import checkpoint_root, shuffle_partitions
 
 
@@ -68,6 +68,7 @@ def recurring_runs(docs: DataFrame, symbols_of, window: int, gram: int, batch_by
     is that first one, 1 if it has no copy in its batch.
     """
     checkpoint_root(docs.sparkSession)
+    limit_batches(docs.sparkSession)
 
     def run(batches):
         for batch in bounded(batches, "text", batch_bytes):

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.text_batches import LOWER, PUNCTUATION, Words, bounded, flat_bytes, mix
+from marquee.llm.text_batches import LOWER, PUNCTUATION, Words, bounded, flat_bytes, limit_batches, mix
 
 #: Offsets of the hashed words of each seed.
 MASKS = ((0, 1, 2, 3, 5, 7, 8), (0, 1, 4, 7, 8, 9, 10), (0, 1, 2, 3, 5, 6, 7))
@@ -97,6 +97,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     a null id; repeated rows and items are reported once. Other columns are
     ignored.
     """
+    limit_batches(docs.sparkSession)
     seeds = _benchmark_seeds(benchmark).distinct().persist()
     known = _filter_words(seeds)
 

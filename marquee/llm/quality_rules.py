@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from marquee.llm.text_batches import PUNCTUATION, WHITE_SPACE, Words, bounded, flat_bytes
+from marquee.llm.text_batches import PUNCTUATION, WHITE_SPACE, Words, bounded, flat_bytes, limit_batches
 from marquee.session import checkpoint_root
 
 #: Statistics of a text; shares are of its characters unless the name says otherwise.
@@ -81,10 +81,11 @@ def with_statistics(docs: DataFrame, keep: list[str], text_col: str = "text") ->
     """The columns ``keep`` of every row, followed by its ``STATISTICS``."""
 
     def run(batches):
-        for batch in bounded(batches, text_col):
+        for batch in bounded(batches, text_col, 1 << 19):
             table = text_statistics(batch.column(text_col))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *(pa.array(x) for x in table.T)], [*keep, *STATISTICS])
 
+    limit_batches(docs.sparkSession)
     schema = StructType([*(docs.schema[c] for c in keep), *(StructField(s, DoubleType()) for s in STATISTICS)])
     return docs.select(*dict.fromkeys([*keep, text_col])).mapInArrow(run, schema)
 

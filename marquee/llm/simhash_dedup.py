@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from xxhash import xxh64_intdigest
 
-from marquee.llm.text_batches import bounded
+from marquee.llm.text_batches import bounded, limit_batches
 from marquee.operators.components import linked_components
 from marquee.session import checkpoint_root
 
@@ -62,6 +62,7 @@ def fingerprints(docs: DataFrame, width: int, id_col: str = "doc_id", text_col:
             values = np.array([fingerprint(x.as_py(), width) for x in batch.column("text")], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(values.view(np.int64))], ["id", "fingerprint"])
 
+    limit_batches(docs.sparkSession)
     chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return chosen.mapInArrow(run, StructType([chosen.schema["id"], StructField("fingerprint", LongType())]))
 

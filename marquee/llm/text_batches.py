@@ -26,6 +26,14 @@ LOWER = np.array([i + 32 if 65 <= i <= 90 else i for i in range(256)], np.uint8)
 _BASE = 0x9E3779B97F4A7C15
 
 
+def limit_batches(spark) -> None:
+    """Have the session hand texts to Python in batches of 8 MB, rather than by their number of rows alone.
+
+    The setting holds from now on, because jobs read it when they run.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+
+
 def bounded(batches, column: str, limit: int = 2 << 20):
     """Slices of the batches holding at most ``limit`` bytes of text each, or one row."""
     for batch in batches:

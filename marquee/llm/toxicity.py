@@ -19,7 +19,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.text_batches import bounded, flat_bytes
+from marquee.llm.text_batches import bounded, flat_bytes, limit_batches
 
 #: Letters that each look-alike character may stand for.
 LOOK_ALIKES = {
@@ -132,6 +132,7 @@ class ToxicityModel:
 
     def __init__(self, docs: DataFrame, labelled: DataFrame, max_rows: int = 20_000, max_terms: int = 1 << 14):
         """Count characters over ``docs`` (text); learn from ``labelled`` (text, label), about ``max_rows`` rows at most."""
+        limit_batches(docs.sparkSession)
         self.language = LanguageModel(character_counts(docs))
         labelled = labelled.filter("label in (0, 1)").select("text", F.col("label").cast("int").alias("label"))
         counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}

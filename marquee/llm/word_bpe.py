@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marquee.llm.text_batches import bounded
+from marquee.llm.text_batches import bounded, limit_batches
 
 #: Unicode white space.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -93,6 +93,7 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: s
     empty texts have no ids. Repeated rows and rows without an id are encoded
     like all others; other columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     common = docs.sparkSession.sparkContext.broadcast(common_words(docs, vocabulary, text_col))
 
     def run(batches):
