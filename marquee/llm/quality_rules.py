@@ -150,7 +150,9 @@ def fit_rules(labelled: DataFrame, max_rows: int = 40_000, trees: int = 12, dept
         return RuleEnsemble(float(np.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1))), ())
     if n > max_rows:
         labelled = labelled.filter(F.pmod(F.xxhash64(*STATISTICS), F.lit(1_000_000)) < int(1_000_000 * max_rows / n))
-    sample = VectorAssembler(inputCols=list(STATISTICS), outputCol="statistics").transform(labelled).repartition(6).persist()
+    # Trees draw their samples by partition and order, so both follow from the rows: fitting again gives the same model.
+    labelled = labelled.repartition(6, *STATISTICS).sortWithinPartitions(*STATISTICS, "label")
+    sample = VectorAssembler(inputCols=list(STATISTICS), outputCol="statistics").transform(labelled).persist()
     forest = RandomForestClassifier(featuresCol="statistics", numTrees=trees, maxDepth=depth, seed=7).fit(sample)
     rules = tree_rules(forest)
     if not rules:
