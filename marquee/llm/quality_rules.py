@@ -170,8 +170,10 @@ def fit_rules(labelled: DataFrame, max_rows: int = 40_000, trees: int = 12, dept
 def fit_on_labels(docs: DataFrame, labels: DataFrame, **options) -> RuleEnsemble:
     """Fit on the texts of ``docs`` that ``labels`` (doc_id, label) covers; rows without an id or label are left out."""
     labels = labels.filter("doc_id is not null and label is not null").select("doc_id", "label")
-    statistics = with_statistics(docs, ["doc_id"])
-    return fit_rules(statistics.join(labels, "doc_id").persist(), **options)
+    labelled = with_statistics(docs, ["doc_id"]).join(labels, "doc_id").persist()
+    model = fit_rules(labelled, **options)
+    labelled.unpersist()
+    return model
 
 
 def keep_good_texts(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:

@@ -25,6 +25,9 @@ LOWER = np.array([i + 32 if 65 <= i <= 90 else i for i in range(256)], np.uint8)
 
 _BASE = 0x9E3779B97F4A7C15
 
+#: Bytes of text whose words are hashed at a time: eight-byte copies of the text stay this small.
+_PART = 1 << 19
+
 
 def limit_batches(spark) -> None:
     """Have the session hand texts to Python in batches of 8 MB, rather than by their number of rows alone.
@@ -76,7 +79,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def content_hashes(symbols: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """A 64-bit hash of ``symbols[start:stop]`` for each pair, in one pass over the symbols."""
-    forward, back = _powers(1 << max(10, len(symbols).bit_length()))
+    forward, back = _powers(1 << max(20, len(symbols).bit_length()))
     sums = np.zeros(len(symbols) + 1, np.uint64)
     np.cumsum(symbols * forward[: len(symbols)], out=sums[1:])
     return mix((sums[stops] - sums[starts]) * back[starts])
@@ -104,5 +107,12 @@ class Words:
 
     def hashes(self, fold: np.ndarray | None = None) -> np.ndarray:
         """A 64-bit hash of each word's bytes, after mapping them through ``fold``."""
-        data = self.data if fold is None else fold[self.data]
-        return content_hashes(data.astype(np.uint64) + np.uint64(1), self.starts, self.ends)
+        found, at = np.empty(len(self.starts), np.uint64), 0
+        while at < len(found):
+            low = self.starts[at]
+            stop = max(at + 1, int(np.searchsorted(self.ends, low + _PART, side="right")))
+            part = self.data[low : self.ends[stop - 1]]
+            part = (part if fold is None else fold[part]).astype(np.uint64) + np.uint64(1)
+            found[at:stop] = content_hashes(part, self.starts[at:stop] - low, self.ends[at:stop] - low)
+            at = stop
+        return found
