@@ -21,10 +21,15 @@ def _col(c) -> Column:
 
 
 def parse_array(c, element: str) -> Column:
-    """Parse a JSON array cell into ``array<element>``; NULL unless it is a valid array."""
+    """Parse a JSON array cell into ``array<element>``; NULL unless it is a valid array.
+
+    Elements that are no objects keep their place, without any field.
+    """
     c = F.btrim(_col(c), F.lit(" \t\r\n"))
+    # Only an array with other elements than objects fails the first parse and needs the second.
+    mixed = F.transform(F.from_json(c, "array<string>"), lambda e: F.from_json(e, element))
     # The parser stops after the first value, so text behind the array has to be ruled out here.
-    return F.when(c.startswith("[") & c.endswith("]"), F.from_json(c, f"array<{element}>"))
+    return F.when(c.startswith("[") & c.endswith("]"), F.coalesce(F.from_json(c, f"array<{element}>"), mixed))
 
 
 def array_count(parsed: Column) -> Column:

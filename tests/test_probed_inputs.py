@@ -27,6 +27,13 @@ def test_text_behind_an_array_makes_it_invalid(spark):
     assert [r[0] for r in counts.collect()] == [None, 1, None, None, None]
 
 
+def test_elements_of_any_type_count(spark):
+    texts = ["[1, 2]", '[{"name": "a"}, 3, "b"]', "[]", "[1, 2", "[1 2]"]
+    parsed = json_fields.parse_array("t", json_fields.NAMED_ELEMENT)
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(json_fields.array_count(parsed), json_fields.names(parsed)).collect()
+    assert [tuple(r) for r in rows] == [(2, [None, None]), (3, ["a", None, None]), (0, []), (None, None), (None, None)]
+
+
 def test_a_long_chain_is_one_cluster(spark):
     rows = [(f"n{i:04}", k) for i in range(300) for k in (i, i + 1)] + [("alone", -5)]
     clusters = {r.node: r.cluster for r in connected_components(spark.createDataFrame(rows, "node string, key int")).collect()}
