@@ -435,18 +435,14 @@ def class_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_new_movies(spark: SparkSession, folder: str, model_path: str | None = None, output_path: str | None = None) -> DataFrame:
     """Grade predictions for unreleased films from the forest trained on released films."""
-    from marquee.plans.catalog import modelling_rows
     from marquee.sources.tables import Sources
 
-    src = Sources(spark, folder)
-    status = src.movies().select(F.col("id").try_cast("bigint").alias("movie_id"), "status")
+    status = Sources(spark, folder).movies().select(F.col("id").try_cast("bigint").alias("movie_id"), "status")
     graded = graded_catalog(spark, folder).join(status, "movie_id")
     table = graded.withColumn("side", F.when(F.col("status") == "Released", "train").otherwise("none"))
     fitted = forest_grade(table)
     _save(fitted, model_path or scratch_path(spark, "release-grade-model"))
-    pending = modelling_rows(src.movies(), src.credits(), src.metadata()).join(status, "movie_id").filter(
-        F.coalesce(F.col("status"), F.lit("")) != "Released"
-    )
+    pending = table.filter(F.coalesce(F.col("status"), F.lit("")) != "Released")
     out = _grade_predictions(fitted, pending).select("movie_id", "movie_imdb_link", "predicted_grade")
     if output_path:
         out.write.parquet(output_path)
