@@ -9,10 +9,11 @@ of a film land on one side whatever the partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, OneVsRest, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, OneVsRest, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from marquee.operators.features import CATEGORY, NUMERIC_FEATURES, FeatureLayout
 from marquee.operators.positions import global_position
 from marquee.operators.quantiles import values_at_ranks
 from marquee.plans.catalog import graded_catalog, modelling_films
-from marquee.session import scratch_path
+from marquee.session import path_exists, scratch_path
+from marquee.sources.tables import Sources
 
 SEED = 42
 TEST_FRACTION = 0.2
@@ -214,12 +216,15 @@ def one_vs_rest_grade(table: DataFrame, prepared: Prepared | None = None) -> Fit
     return _fit_with(prepared, table, "profit_grade", lambda p: ovr.fit(p.encoded()))
 
 
+def with_predicted_grade(stages: PipelineModel, model, rows: DataFrame) -> DataFrame:
+    """Adds ``predicted_grade``. The label's own stage is left out, so grades that training never saw do no harm."""
+    labels = stages.stages[-1].labels
+    scored = model.transform(PipelineModel(stages.stages[:-1]).transform(features.with_tokens(rows)))
+    return scored.withColumn("predicted_grade", F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1))
+
+
 def _grade_predictions(fitted: Fitted, rows: DataFrame) -> DataFrame:
-    labels = fitted.features.stages[-1].labels
-    encoded = fitted.features.transform(features.with_tokens(rows))
-    scored = fitted.model.transform(encoded)
-    grade = F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1)
-    return scored.withColumn("predicted_grade", grade)
+    return with_predicted_grade(fitted.features, fitted.model, rows)
 
 
 def _save(fitted: Fitted, path: str | None) -> None:
@@ -433,17 +438,28 @@ def class_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def score_new_movies(spark: SparkSession, folder: str, model_path: str | None = None, output_path: str | None = None) -> DataFrame:
-    """Grade predictions for unreleased films from the forest trained on released films."""
-    from marquee.sources.tables import Sources
+def release_grade_model(spark: SparkSession, path: str, graded: Callable[[], DataFrame]) -> tuple[PipelineModel, RandomForestClassificationModel]:
+    """Feature stages and grade forest saved under ``path``; fitted on the rows of ``graded`` and saved there if there are none."""
+    if not (path_exists(spark, f"{path}/features/metadata") and path_exists(spark, f"{path}/model/metadata")):
+        _save(forest_grade(graded().filter("status = 'Released'").withColumn("side", F.lit("train"))), path)
+    return PipelineModel.load(f"{path}/features"), RandomForestClassificationModel.load(f"{path}/model")
 
+
+def graded_with_status(spark: SparkSession, folder: str) -> DataFrame:
+    """The graded catalogue and each film's release status."""
     status = Sources(spark, folder).movies().select(F.col("id").try_cast("bigint").alias("movie_id"), "status")
-    graded = graded_catalog(spark, folder).join(status, "movie_id")
-    table = graded.withColumn("side", F.when(F.col("status") == "Released", "train").otherwise("none"))
-    fitted = forest_grade(table)
-    _save(fitted, model_path or scratch_path(spark, "release-grade-model"))
-    pending = table.filter(F.coalesce(F.col("status"), F.lit("")) != "Released")
-    out = _grade_predictions(fitted, pending).select("movie_id", "movie_imdb_link", "predicted_grade")
+    return graded_catalog(spark, folder).join(status, "movie_id")
+
+
+def score_new_movies(spark: SparkSession, folder: str, model_path: str | None = None, output_path: str | None = None) -> DataFrame:
+    """Grade predictions for unreleased films from the forest trained on released films.
+
+    A model saved under ``model_path`` is used as it is; otherwise one is fitted and saved there.
+    """
+    graded = graded_with_status(spark, folder)
+    stages, forest = release_grade_model(spark, model_path or scratch_path(spark, "release-grade-model"), lambda: graded)
+    pending = graded.filter(F.coalesce(F.col("status"), F.lit("")) != "Released")
+    out = with_predicted_grade(stages, forest, pending).select("movie_id", "movie_imdb_link", "predicted_grade")
     if output_path:
         out.write.parquet(output_path)
     return out

@@ -184,19 +184,20 @@ def cast_gender_mix_by_year(spark: SparkSession, folder: str) -> DataFrame:
 def metadata_snapshot(metadata: DataFrame) -> DataFrame:
     """One row per record link: the version with most votes, then the largest score text.
 
-    Exact repeats collapse into one row. The winner is a grouped maximum over a
-    struct, which Spark combines map-side, so a link with many copies is cheap.
+    Exact repeats collapse into one row. Most links have a single row, which is
+    passed on as it is; only rows of repeated links are compared, as a grouped
+    maximum that Spark combines map-side, so a link with many copies is cheap.
     """
+    repeated = metadata.groupBy(F.col("movie_imdb_link").alias("_link")).count().filter("count > 1").select("_link").hint("shuffle_hash")
+    same_link = F.col("movie_imdb_link") == F.col("_link")
     key = F.struct(
         numbers.whole_number("num_voted_users").alias("_votes"),
         F.col("imdb_score").alias("_score"),
         *[F.col(c) for c in METADATA_COLUMNS],
     )
-    return (
-        metadata.groupBy("movie_imdb_link")
-        .agg(F.max(key).alias("_best"))
-        .select(*[F.col("_best").getField(c).alias(c) for c in METADATA_COLUMNS])
-    )
+    best = metadata.join(repeated, same_link, "left_semi").groupBy("movie_imdb_link").agg(F.max(key).alias("_best"))
+    single = metadata.join(repeated, same_link, "left_anti").select(*METADATA_COLUMNS)
+    return single.unionByName(best.select(*[F.col("_best").getField(c).alias(c) for c in METADATA_COLUMNS]))
 
 
 def director_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -109,39 +109,34 @@ def source_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     )
     movie_rules = [("release_date_not_iso", ""), ("revenue_unknown", ""), ("companies_invalid", ""), ("title_edge_space", "")]
 
+    def rows_where(condition: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("_copies"))), F.lit(0))
+
+    # Equal rows are counted first, so one pass over each table serves all of its rules.
     known = movies.select(F.col("id").try_cast("bigint").alias("_known_id")).distinct()
     cast = json_fields.parse_array("cast", "struct<gender:int>")
-    credit_rows = credits.select(
-        F.col("movie_id").try_cast("bigint").alias("movie_id"), cast.isNull().alias("_cast_invalid")
-    ).join(known, F.col("movie_id") == F.col("_known_id"), "left")
-    credit_counts = credit_rows.agg(
-        F.count(F.lit(1)).alias("_total"),
-        F.count_if("_cast_invalid").alias("cast_invalid"),
-        F.count_if(F.col("_known_id").isNull()).alias("unknown_movie"),
+    credit_rows = credits.groupBy(
+        F.col("movie_id").try_cast("bigint").alias("movie_id"), cast.isNull().alias("_cast_invalid"), row_digest(CREDITS_COLUMNS).alias("_d")
+    ).agg(F.count(F.lit(1)).alias("_copies"))
+    credit_counts = credit_rows.join(known, F.col("movie_id") == F.col("_known_id"), "left").agg(
+        rows_where(F.lit(True)).alias("_total"),
+        rows_where(F.col("_cast_invalid")).alias("cast_invalid"),
+        rows_where(F.col("_known_id").isNull()).alias("unknown_movie"),
+        (rows_where(F.lit(True)) - F.count(F.lit(1))).alias("repeated_row"),
     )
-    credit_distinct = credits.select(row_digest(CREDITS_COLUMNS).alias("_d")).distinct().count()
-    credit_counts = credit_counts.withColumn("repeated_row", F.col("_total") - F.lit(credit_distinct))
     credit_rules = [("cast_invalid", ""), ("repeated_row", ""), ("unknown_movie", "")]
 
-    meta_counts = meta.agg(
-        F.count(F.lit(1)).alias("_total"),
-        F.count_if(numbers.whole_number("budget").isNull()).alias("budget_unreadable"),
-    )
-    distinct_rows = meta.groupBy("movie_imdb_link", row_digest(METADATA_COLUMNS).alias("_d")).agg(
-        F.count(F.lit(1)).alias("_copies")
-    )
-    per_link = distinct_rows.groupBy("movie_imdb_link").agg(
-        F.count(F.lit(1)).alias("_versions"), F.sum("_copies").alias("_rows")
+    unreadable = numbers.whole_number("budget").isNull().alias("_unreadable")
+    per_link = (
+        meta.groupBy("movie_imdb_link", unreadable, row_digest(METADATA_COLUMNS).alias("_d")).agg(F.count(F.lit(1)).alias("_copies"))
+        .groupBy("movie_imdb_link")
+        .agg(F.count(F.lit(1)).alias("_versions"), rows_where(F.col("_unreadable")).alias("_unreadable"), F.sum("_copies").alias("_copies"))
     )
-    links = per_link.agg(
-        F.coalesce(F.sum(F.when(F.col("_versions") > 1, F.col("_rows"))), F.lit(0)).alias("link_repeated"),
-        F.coalesce(F.sum("_versions"), F.lit(0)).alias("distinct_rows"),
-    ).first()
-    meta_counts = meta_counts.withColumns(
-        {
-            "repeated_row": F.col("_total") - F.lit(links["distinct_rows"]),
-            "link_repeated": F.lit(links["link_repeated"]).cast("bigint"),
-        }
+    meta_counts = per_link.agg(
+        rows_where(F.lit(True)).alias("_total"),
+        F.coalesce(F.sum("_unreadable"), F.lit(0)).alias("budget_unreadable"),
+        (rows_where(F.lit(True)) - F.coalesce(F.sum("_versions"), F.lit(0))).alias("repeated_row"),
+        rows_where(F.col("_versions") > 1).alias("link_repeated"),
     )
     meta_rules = [("budget_unreadable", ""), ("repeated_row", ""), ("link_repeated", "")]
 
