@@ -8,9 +8,9 @@ share their anchor; such a run of windows is handled as one.
 
 The search for recurring windows has two steps. First only the runs' places
 and content hashes are grouped by anchor, which drops everything unique. Then
-the texts hand out just the passages under recurring anchors. Runs repeated
-within one batch are reported once, so a passage that a third of all texts
-share meets under its anchor in a few copies per batch.
+the texts hand out just the passages under recurring anchors. Of equal runs only
+the first has to meet others, so a passage that a third of all texts share is
+handed out once.
 """
 
 from __future__ import annotations
@@ -64,8 +64,9 @@ def recurring_runs(docs: DataFrame, symbols_of, window: int, gram: int, batch_by
 
     ``symbols_of`` turns an Arrow column of texts into the arguments of
     ``anchor_runs``. A run has ``anchor``, ``start``, ``count`` and ``copies``:
-    0 if its batch holds an equal run that comes first by (rank, start), 2 if it
-    is that first one, 1 if it has no copy in its batch.
+    0 if an equal run comes first by (rank, start), 2 if it is that first one, 1
+    if it has no copy. Copies are set apart within each batch before the shuffle
+    and across batches after it.
     """
     checkpoint_root(docs.sparkSession)
     limit_batches(docs.sparkSession)
@@ -85,17 +86,24 @@ def recurring_runs(docs: DataFrame, symbols_of, window: int, gram: int, batch_by
             spread = mix(key.view(np.uint64) ^ mix(start.astype(np.uint64))).view(np.int64)
             anchor = np.where(copies == 0, spread, anchor)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor), pa.array(key), pa.array(start * 4096 + count), pa.array(copies.astype(np.int32))], ["anchor", "key", "place", "copies"]
+                [*map(pa.array, (anchor, content.view(np.int64), key, rank, start * 4096 + count, copies.astype(np.int32)))],
+                ["anchor", "content", "key", "rank", "place", "copies"],
             )
 
-    runs = docs.select("key", "rank", "text").mapInArrow(run, "anchor long, key long, place long, copies int")
+    runs = docs.select("key", "rank", "text").mapInArrow(run, "anchor long, content long, key long, rank long, place long, copies int")
     met = runs.withColumn("met", F.count("*").over(Window.partitionBy("anchor"))).filter("met > 1 or copies <> 1")
+    # Equal runs have equal anchors, so they are together already.
+    equal = Window.partitionBy("anchor", "content").orderBy("rank", "place").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place = F.struct("rank", "place")
+    met = met.withColumns({"first": F.first(place).over(equal), "last": F.last(place).over(equal)}).withColumn(
+        "copies", F.when((F.col("copies") == 0) | (place != F.col("first")), 0).when(F.col("first") != F.col("last"), 2).otherwise(F.col("copies"))
+    )
     run = F.struct("anchor", F.expr("place div 4096").alias("start"), F.expr("place % 4096").alias("count"), "copies")
     return met.groupBy("key").agg(F.collect_list(run).alias("runs")).checkpoint()
 
 
 def passages(docs: DataFrame, runs: DataFrame, cut, window: int, per_shard: int = 20_000) -> DataFrame:
-    """(shard, anchor, key, rank, start, count, copies, passage) of every recurring run but later copies of one batch.
+    """(shard, anchor, key, rank, start, count, copies, passage) of every recurring run but later copies.
 
     ``cut(text, start, stop)`` returns the symbols from ``start`` to ``stop`` as
     bytes, where ``text`` is what ``cut(text)`` made of the whole text. Runs with
