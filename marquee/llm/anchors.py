@@ -35,10 +35,10 @@ def anchor_runs(symbols: np.ndarray, first: np.ndarray, window: int, gram: int)
     texts = np.flatnonzero(np.diff(first) >= window)
     if not len(texts):
         return (np.zeros(0, np.int64),) * 5
-    grams, factor, width = symbols, np.uint64(0xD6E8FEB86659FD93), 1
+    grams, factor, width = symbols, 0xD6E8FEB86659FD93, 1
     while width < gram:
-        grams = grams[:-width] * factor + grams[width:]
-        factor, width = factor * factor, 2 * width
+        grams = grams[:-width] * np.uint64(factor) + grams[width:]
+        factor, width = factor * factor % (1 << 64), 2 * width
     grams = mix(grams)
     # The upper half ranks the grams, the lower half says where they are: the minimum is the leftmost of the smallest.
     lowest = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
