@@ -1,15 +1,17 @@
 """Allow or block URLs: by rules where one fits, else by trees over the URL's form.
 
 The trees see only lexical features: lengths, depth, share of digits, entropy
-of the characters, number of parameters, and how often URLs with the same host
-suffix were blocked. They are boosted on labelled URLs; the rules label what
-they cover.
+of the characters, number of parameters, how often URLs with the same host
+suffix were blocked, and how many words of the host are typical of blocked ones.
+They are boosted on labelled URLs. What the rules cover is no example for them:
+a rule picks sites and sections, so its verdicts say nothing about other URLs.
 """
 
 from __future__ import annotations
 
 import string
 from dataclasses import dataclass
+from itertools import cycle, product
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -18,12 +20,15 @@ from pyspark.sql import functions as F
 
 FEATURES = (
     "url_length", "host_length", "host_labels", "host_hyphens", "path_depth", "digit_share", "entropy", "parameters",
-    "suffix_blocked", "suffix_seen",
+    "suffix_blocked", "suffix_seen", "blocked_words",
 )
 
 #: Host suffixes are counted in this many buckets, so their table is small enough to send to every task.
 SUFFIX_BUCKETS = 4096
 
+#: At most so many words count as typical of blocked hosts.
+MAX_WORDS = 2000
+
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -54,6 +59,10 @@ def _suffix_bucket() -> Column:
     return F.pmod(F.xxhash64(F.substring_index("host", ".", -1)), F.lit(SUFFIX_BUCKETS))
 
 
+def _host_words() -> Column:
+    return F.array_distinct(F.split("host", r"[^\p{L}]+"))
+
+
 def _lexical(urls: DataFrame) -> DataFrame:
     """Adds the features that depend on the URL alone."""
     url, length = F.coalesce("url", F.lit("")), F.greatest(F.length(F.coalesce("url", F.lit(""))), F.lit(1))
@@ -80,6 +89,12 @@ class UrlJudge:
         self.suffixes = labelled.groupBy(_suffix_bucket().alias("bucket")).agg(
             ((F.sum("blocked") + 1) / (F.count("*") + 2)).alias("suffix_blocked"), F.log1p(F.count("*")).alias("suffix_seen")
         ).persist()
+        # A word is typical if it occurs in several hosts and nearly all their URLs are blocked.
+        words = labelled.select("host", "blocked", F.explode(_host_words()).alias("word")).filter("word <> ''").groupBy("word").agg(
+            F.avg("blocked").alias("share"), F.countDistinct("host").alias("hosts")
+        )
+        typical = words.filter("hosts > 1 and share > 0.9").orderBy(F.desc("hosts"), "word").limit(MAX_WORDS)
+        self.words = [r["word"] for r in typical.collect()]
         chosen = min(1.0, max_rows / sum(counts.values()))
         sample = labelled.filter(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < int(chosen * 1_000_000))
         trees = GBTClassifier(labelCol="blocked", maxIter=rounds, maxDepth=depth, seed=3)
@@ -88,6 +103,8 @@ class UrlJudge:
     def _features(self, urls: DataFrame) -> DataFrame:
         joined = _lexical(urls).join(F.broadcast(self.suffixes), "bucket", "left")
         joined = joined.fillna({"suffix_blocked": 0.5, "suffix_seen": 0.0})
+        typical = F.array(*map(F.lit, self.words)).cast("array<string>")
+        joined = joined.withColumn("blocked_words", F.size(F.array_intersect(_host_words(), typical)))
         return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(joined)
 
     def judge(self, urls: DataFrame) -> DataFrame:
@@ -97,21 +114,23 @@ class UrlJudge:
         return self.model.transform(self._features(urls))
 
 
-def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: tuple[UrlRule, ...], id_col: str = "page_id", url_col: str = "url", labelled: DataFrame | None = None
+) -> DataFrame:
     """(page_id, host, path, rule, verdict) of every row of ``pages``.
 
     The longest rule that fits decides; ``rule`` is null where none does and
-    the trees decide. If the rules label no URL, or all alike, so do the trees
-    (with no label at all everything else is allowed). Null URLs are judged
-    like empty ones, repeated rows alike, and other columns are ignored.
+    the trees decide, fitted on ``labelled`` (url, blocked 0/1). If all its labels
+    are alike, so are the trees' verdicts; without labels everything else is
+    allowed. Null URLs are judged like empty ones, repeated rows alike, and other
+    columns are ignored.
     """
     urls = url_parts(pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url")))
     rule, verdict = F.lit(None).cast("string"), F.lit(None).cast("string")
     for x in sorted(rules, key=lambda r: (len(r.text), r.text)):
         rule, verdict = F.when(x.fits(), x.text).otherwise(rule), F.when(x.fits(), x.verdict).otherwise(verdict)
     ruled = urls.withColumn("rule", rule).withColumn("ruled", verdict)
-    judge = UrlJudge(ruled.withColumn("blocked", (F.col("ruled") == "block").cast("int")))
-    judged = judge.judge(ruled)
+    judged = ruled.withColumn("prediction", F.lit(0.0)) if labelled is None else UrlJudge(url_parts(labelled)).judge(ruled)
     return judged.select(
         F.col("id").alias(id_col), "host", "path", "rule",
         F.coalesce("ruled", F.when(F.col("prediction") == 1, "block").otherwise("allow")).alias("verdict"),
@@ -124,6 +143,35 @@ PAGE_RULES = (
 )
 
 
+#: What sites to block and sites to allow are called. Words that go with either follow in ``_NEUTRAL``.
+_UNWANTED = (
+    "casino poker roulette slots jackpot lottery bets betting gambling pills pharmacy viagra steroids adult porn xxx escorts camgirls "
+    "spam scam phishing malware warez cracks ads adserver banners popups clicks tracker replica payday"
+).split()
+_WANTED = (
+    "library school museum garden weather news history science music recipes travel health sports chess books maps forum wiki blog "
+    "university hospital church theatre bakery cycling hiking astronomy gallery archive parish radio opera"
+).split()
+_NEUTRAL = "best free cheap online city world club farm".split()
+
+
+def example_urls(spark: SparkSession) -> DataFrame:
+    """(url, blocked) of made-up URLs, labelled by what their host is called.
+
+    Both labels occur with every suffix, subdomain and form of path, with and
+    without hyphens, so only the name tells them apart.
+    """
+    forms = cycle(product(("", "www.", "m.", "blog."), ("", "/", "/en/{}", "/de/{}/", "/fr/{}.html", "/a/b?page=2&ref={}", "/es/{}?utm_source=feed")))
+    rows = []
+    for wanted, unwanted in zip(_WANTED, _UNWANTED, strict=True):
+        pairs = [("{}", "")] + [(form, x) for x in _NEUTRAL for form in ("{}-{}", "{1}-{0}")]
+        for (form, other), suffix in product(pairs, ("com", "net", "org")):
+            subdomain, path = next(forms)
+            for name, blocked in ((wanted, 0), (unwanted, 1)):
+                rows.append((f"https://{subdomain}{form.format(name, other)}.example.{suffix}{path.format(len(rows) // 2)}", blocked))
+    return spark.createDataFrame(rows, "url string, blocked int")
+
+
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on the URL of every page."""
-    return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), PAGE_RULES)
+    return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), PAGE_RULES, labelled=example_urls(spark))

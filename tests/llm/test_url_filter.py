@@ -3,7 +3,7 @@
 import random
 import re
 
-from marquee.llm.url_filter import PAGE_RULES, UrlJudge, UrlRule, judge_urls, url_parts
+from marquee.llm.url_filter import PAGE_RULES, UrlJudge, UrlRule, example_urls, judge_urls, judged_pages, url_parts
 
 
 def plain(url):
@@ -42,3 +42,19 @@ def test_trees_generalise(spark):
     frame = url_parts(spark.createDataFrame(rows, "url string, blocked int")).cache()
     out = UrlJudge(frame.limit(400)).judge(frame).select("blocked", "prediction").collect()
     assert sum(r.blocked == r.prediction for r in out) > 0.97 * len(out)
+
+
+def test_verdicts_outside_the_rules(spark, medium):
+    # Made-up hosts that the labelled URLs do not hold; both kinds occur under both suffixes.
+    allowed, blocked = ("thonder", "m.oak-street", "www.chess-friends", "old-town-museum"), ("casino-royal", "m.poker-night", "www.discount-pills", "viagra24")
+    urls = [(f"http://{h}.example.{s}/en/{i}", v) for v, hosts in (("allow", allowed), ("block", blocked)) for i, h in enumerate(hosts) for s in ("com", "org")]
+    examples = example_urls(spark)
+    assert not {url_host(u) for u, _ in urls} & {url_host(r.url) for r in examples.collect()}
+    got = judge_urls(spark.createDataFrame(urls, "url string, page_id string"), PAGE_RULES, labelled=examples).collect()
+    assert all(r.rule is None and r.verdict == r.page_id for r in got) and len(got) == len(urls)
+    by_suffix = {(r.host.rsplit(".")[-1], r.verdict) for r in judged_pages(spark, medium).filter("rule is null").collect()}
+    assert {("com", "allow"), ("com", "block"), ("org", "allow")} <= by_suffix
+
+
+def url_host(url):
+    return url.split("/")[2]
