@@ -4,13 +4,15 @@ Writers disguise words by look-alike characters (``1d10t``), by separators
 (``i.d.i.o.t``, ``i d i o t``) and by repetition (``idiiiot``). This is treated as a
 noisy channel: each observed character opens a few readings, and Viterbi
 decoding picks the word that a character language model, counted over all
-texts, finds most likely. The restored words are then scored with term weights
+texts, finds most likely. A space between single characters may part letters or
+words; decoding settles which. The restored words are then scored with term weights
 learned from labelled texts.
 """
 
 from __future__ import annotations
 
 import re
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +38,14 @@ _CLASS = np.array([
 ], np.int64)
 
 _EDGES = b".,;:!?\"'()[]{}<>%#&*-_~/\\|+=^`"
-_DISGUISE = re.compile(rb"[0-9@$!|+]|[._*\-]|(.)\1\1")
-_SPELLED = re.compile(rb"(?<!\S)\S(?:[ \t]\S){3,}(?!\S)")
+_DISGUISE = re.compile(rb"[0-9@$!|+]|[._*\- ]|(.)\1\1")
+
+#: Three or more single characters in a row, with any white space between them.
+_CHARACTER = rb"(?:[!-~]|[\xc2-\xf4][\x80-\xbf]{1,3})"
+_SPELLED = re.compile(rb"(?<!\S)" + _CHARACTER + rb"(?:\s+" + _CHARACTER + rb"){2,}(?!\S)")
+
+#: More than three of a kind say no more than three.
+_REPEATS = re.compile(rb"(.)\1{3,}")
 
 #: Lengths of word beginnings that count as terms: they cover inflected forms.
 _STEMS = (4, 5, 6)
@@ -54,10 +62,17 @@ class LanguageModel:
         self.log = np.log((triples + 10 * after[None]) / (triples.sum(2, keepdims=True) + 10)).ravel().tolist()
 
     def restore(self, word: bytes) -> bytes:
-        """The most likely word behind ``word``: the best path through its lattice of readings."""
+        """The most likely word behind ``word``: the best path through its lattice of readings.
+
+        A space in ``word`` is read as a separator between letters or as the end of a word.
+        """
         paths = {(0, 0): (0.0, b"")}
-        before = b""
+        before, settled = b"", []
         for i in range(len(word)):
+            if i % 64 == 63:
+                # What all paths share is settled: they stay short, so the time grows with the length only.
+                settled.append(commonprefix([text for _, text in paths.values()])[:-1])
+                paths = {state: (score, text[len(settled[-1]) :]) for state, (score, text) in paths.items()}
             seen = word[i : i + 1]
             readings = [(seen, 0.0)] + [(x.to_bytes(), DISGUISED) for x in LOOK_ALIKES.get(seen, b"")]
             following: dict[tuple[int, int], tuple[float, bytes]] = {}
@@ -75,7 +90,7 @@ class LanguageModel:
                     if state not in following or following[state][0] < total:
                         following[state] = (total, path)
             paths, before = following, seen
-        return max((score + self.log[(a * 64 + b) * 64], text) for (a, b), (score, text) in paths.items())[1]
+        return b"".join(settled) + max((score + self.log[(a * 64 + b) * 64], text) for (a, b), (score, text) in paths.items())[1]
 
 
 def character_counts(docs: DataFrame) -> np.ndarray:
@@ -97,7 +112,10 @@ def character_counts(docs: DataFrame) -> np.ndarray:
 
 
 class Terms(dict):
-    """The terms of each word: the word as restored, and its beginnings. Words are restored when first asked for."""
+    """The terms of each word: the word as restored, and its beginnings. Words are restored when first asked for.
+
+    A run of single characters with spaces between them counts as one word here and may hold several.
+    """
 
     LIMIT = 300_000
 
@@ -106,10 +124,10 @@ class Terms(dict):
         self.model, self.weights = model, weights
 
     def __missing__(self, word: bytes):
-        plain = word.strip(_EDGES)
-        if _DISGUISE.search(plain) and not plain.isdigit() and len(plain) <= 64:
-            plain = self.model.restore(plain)
-        terms = (plain, *(plain[:n] + b"*" for n in _STEMS if len(plain) >= n)) if plain else ()
+        plain = word.strip(_EDGES + b" ")
+        if _DISGUISE.search(plain) and not plain.replace(b" ", b"").isdigit():
+            plain = self.model.restore(_REPEATS.sub(rb"\1\1\1", plain))
+        terms = tuple(t for x in plain.split(b" ") if x for t in (x, *(x[:n] + b"*" for n in _STEMS if len(x) >= n)))
         if self.weights is not None:
             terms = tuple(t for t in terms if t in self.weights)
         if len(self) > self.LIMIT:
@@ -121,7 +139,7 @@ class Terms(dict):
         """All terms of a text."""
         raw = (text or "").encode().lower()
         words = set(raw.split())
-        words.update(m[0].translate(None, b" \t") for m in _SPELLED.finditer(raw))
+        words.update(b" ".join(m[0].split()) for m in _SPELLED.finditer(raw))
         return set().union(*map(self.__getitem__, words))
 
 

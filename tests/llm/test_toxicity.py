@@ -26,6 +26,17 @@ def test_disguised_words_are_restored(language, text):
     assert b"idiot" in Terms(language).of(text)
 
 
+# Spaced-out and stretched insults, made up for the test.
+@pytest.mark.parametrize("text", ["said a c l o w n", "c  l  o  w  n", "c\u00a0l o w n c l 0 w n", "c l o w n s a i d", "cl" + "o" * 70 + "wn", "c\tl\n0 w n !"])
+def test_spaces_part_letters_or_words(language, text):
+    assert b"clown" in Terms(language).of(text)
+
+
+def test_long_words_are_decoded_whole(language):
+    assert language.restore(b"st4t10n-" * 40 + b"1d10t").replace(b"-", b"") == b"station" * 40 + b"idiot"
+    assert len(language.restore(b"lady" * 5_000)) == 20_000
+
+
 def test_plain_text_stays(language):
     assert {b"2024", b"station", b"lady"} <= Terms(language).of("2024 station lady")
     assert Terms(language).of(None) == Terms(language).of(" ,. ") == set()
