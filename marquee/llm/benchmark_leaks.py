@@ -1,12 +1,14 @@
 """Benchmark passages inside training texts, found with spaced seeds.
 
-A seed hashes seven words at fixed distances and ignores the words between
+A seed hashes a few words at fixed distances and ignores the words between
 them, so it still matches when an ignored word was replaced. The masks below
-are chosen so that any 13 words with up to two replacements keep at least one
-seed. Seeds of the training texts are joined with those of the benchmark, and
-each hit is verified by comparing the words around it position by position.
+are chosen so that every replacement allowed in an item of their length leaves
+at least one seed. Seeds of the training texts are joined with those of the
+benchmark, and each hit is verified by comparing the words around it position
+by position.
 
-Words are runs of letters, digits and non-ASCII characters, A-Z lower-cased.
+Words are runs of letters, digits and non-ASCII characters, A-Z lower-cased. In
+scripts without spaces, such as Chinese, each character is a word.
 """
 
 from __future__ import annotations
@@ -18,41 +20,60 @@ from pyspark.sql import functions as F
 
 from marquee.llm.text_batches import LOWER, PUNCTUATION, Words, bounded, flat_bytes, limit_batches, mix
 
-#: Offsets of the hashed words of each seed.
+#: Offsets of the hashed words of each seed, for 13 words with up to two replacements.
 MASKS = ((0, 1, 2, 3, 5, 7, 8), (0, 1, 4, 7, 8, 9, 10), (0, 1, 2, 3, 5, 6, 7))
 
+#: The same for items of 8 and 9 words with one replacement and of 10 to 12 words with two.
+SHORT_MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 6, 7))
+
 #: Words compared at once, and the share of them that must agree.
 OVERLAP, AGREEMENT = 13, 0.8
 
-_BEFORE = OVERLAP - 1 - min(mask[-1] for mask in MASKS)
+#: Items with fewer words must agree in all of them.
+SHORTEST = 8
+
+#: (mask, fewest words, most words) of the items that each kind of seed is for.
+_KINDS = (
+    *((mask, OVERLAP, np.inf) for mask in MASKS),
+    *((mask, SHORTEST, OVERLAP - 1) for mask in SHORT_MASKS),
+    *((tuple(range(n)), n, n) for n in range(1, SHORTEST)),
+)
+
+_BEFORE = max(int(min(most, OVERLAP)) - 1 - mask[-1] for mask, _, most in _KINDS)
 
 #: Bits of the prefilter. Its size is fixed: a benchmark that fills it costs more hits to join, never a match.
 FILTER_BITS = 1 << 22
 
 
-def _seeds(column: pa.Array, outside: int, chosen=None):
-    """(seed, text index, word position, words around it) of every position and mask that ``chosen`` lets pass.
+def _seeds(column: pa.Array, outside: int, kinds=None, chosen=None):
+    """(seed, text index, word position, words around it, kind) of every position and mask that ``chosen`` lets pass.
 
-    ``outside`` stands for the words beyond a text's ends.
+    ``outside`` stands for the words beyond a text's ends. ``kinds`` are the kinds
+    of seeds to make; without them each text gets those for its number of words.
     """
-    words = Words(*flat_bytes(column), PUNCTUATION)
+    words = Words(*flat_bytes(column), PUNCTUATION, characters=True)
     hashes, sizes = words.hashes(LOWER), np.diff(words.first)
     text = np.repeat(np.arange(len(column)), sizes)
     left = words.first[1:][text] - np.arange(len(hashes))
     found = []
-    for number, mask in enumerate(MASKS):
+    for number, (mask, fewest, most) in enumerate(_KINDS):
+        if kinds is not None and number not in kinds:
+            continue
         n = max(0, len(hashes) - mask[-1])
         seed = np.full(n, number + 1, np.uint64)
         for offset in mask:
             seed = (seed * np.uint64(0x9E3779B97F4A7C15)) ^ hashes[offset : offset + n]
         seed = mix(seed)
-        at = np.flatnonzero((left[:n] > mask[-1]) & (chosen(seed) if chosen else True))
-        found.append((seed[at], at))
-    seed, at = np.concatenate([x[0] for x in found]), np.concatenate([x[1] for x in found])
+        fits = left[:n] > mask[-1]
+        if kinds is None:
+            fits &= (sizes[text[:n]] >= fewest) & (sizes[text[:n]] <= most)
+        at = np.flatnonzero(fits & (chosen(seed) if chosen else True))
+        found.append((seed[at], at, np.full(len(at), number, np.int32)))
+    seed, at, kind = map(np.concatenate, zip(*found, strict=True)) if found else (np.zeros(0, t) for t in (np.uint64, np.int64, np.int32))
     place = at[:, None] + np.arange(-_BEFORE, OVERLAP)
     inside = (place >= words.first[text[at]][:, None]) & (place < words.first[text[at] + 1][:, None])
     around = np.where(inside, (hashes[np.clip(place, 0, max(0, len(hashes) - 1))] if len(hashes) else place).astype(np.uint32) | np.uint32(2), np.uint32(outside))
-    return seed.view(np.int64), text[at], at - words.first[text[at]], around.astype(np.uint32), sizes
+    return seed.view(np.int64), text[at], at - words.first[text[at]], around.astype(np.uint32), sizes, kind
 
 
 def _binary(rows: np.ndarray) -> pa.Array:
@@ -65,14 +86,15 @@ def _binary(rows: np.ndarray) -> pa.Array:
 def _benchmark_seeds(benchmark: DataFrame) -> DataFrame:
     def run(batches):
         for batch in bounded(batches, "text"):
-            seed, text, _, around, sizes = _seeds(batch.column("text"), outside=1)
-            needed = np.ceil(AGREEMENT * np.minimum(sizes, OVERLAP)).astype(np.int32)[text]
+            seed, text, _, around, sizes, kind = _seeds(batch.column("text"), outside=1)
+            needed = np.where(sizes < SHORTEST, sizes, np.ceil(AGREEMENT * np.minimum(sizes, OVERLAP))).astype(np.int32)[text]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(seed), batch.column("item_id").take(pa.array(text)), _binary(around), pa.array(needed)], ["seed", "item_id", "item_words", "needed"]
+                [pa.array(seed), batch.column("item_id").take(pa.array(text)), _binary(around), pa.array(needed), pa.array(kind)],
+                ["seed", "item_id", "item_words", "needed", "kind"],
             )
 
-    kind = benchmark.schema["item_id"].dataType.simpleString()
-    return benchmark.select("item_id", "text").mapInArrow(run, f"seed long, item_id {kind}, item_words binary, needed int")
+    item = benchmark.schema["item_id"].dataType.simpleString()
+    return benchmark.select("item_id", "text").mapInArrow(run, f"seed long, item_id {item}, item_words binary, needed int, kind int")
 
 
 def _filter_words(seeds: DataFrame) -> np.ndarray:
@@ -89,9 +111,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """(doc_id, item_id, first_word, agreeing_words, hits) of every text and benchmark item that share a passage.
 
     They do if, at some alignment, at least 80 % of 13 consecutive words agree
-    (of all words, for items with 9 to 12). Shorter items are too common to
-    tell a leak from chance and match nothing. ``first_word`` is the position
-    of the first verified hit in the text.
+    (of all words, for items with 8 to 12). Shorter items must occur word for
+    word; an item of one common word is thus found in every text that has it.
+    ``first_word`` is the position of the first verified hit in the text.
 
     Null and empty texts match nothing; rows without an id are reported under
     a null id; repeated rows and items are reported once. Other columns are
@@ -100,6 +122,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     limit_batches(docs.sparkSession)
     seeds = _benchmark_seeds(benchmark).distinct().persist()
     known = _filter_words(seeds)
+    kinds = {r["kind"] for r in seeds.select("kind").distinct().collect()}
 
     def passes(seed: np.ndarray) -> np.ndarray:
         slot = seed & np.uint64(FILTER_BITS - 1)
@@ -107,7 +130,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     def search(batches):
         for batch in bounded(batches, "text"):
-            seed, text, position, around, _ = _seeds(batch.column("text"), outside=0, chosen=passes)
+            seed, text, position, around, _, _ = _seeds(batch.column("text"), outside=0, kinds=kinds, chosen=passes)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(seed), batch.column("id").take(pa.array(text)), pa.array(position), _binary(around)], ["seed", "id", "position", "words"]
             )

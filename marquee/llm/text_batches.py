@@ -23,6 +23,9 @@ PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 #: Lower-cases A-Z and leaves all other bytes alone.
 LOWER = np.array([i + 32 if 65 <= i <= 90 else i for i in range(256)], np.uint8)
 
+#: First and last characters of scripts that put no spaces between words: Thai and Lao, Burmese, Khmer, Chinese and Japanese.
+_UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3000, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF))
+
 _BASE = 0x9E3779B97F4A7C15
 
 #: Bytes of text whose words are hashed at a time: eight-byte copies of the text stay this small.
@@ -85,18 +88,37 @@ def content_hashes(symbols: np.ndarray, starts: np.ndarray, stops: np.ndarray) -
     return mix((sums[stops] - sums[starts]) * back[starts])
 
 
+def unspaced_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(starts, ends) in UTF-8 bytes of the characters whose script puts no spaces between words."""
+    at = np.flatnonzero(data >= 0xE0)
+    size = 3 + (data[at] >= 0xF0)
+    code = np.where(size == 3, data[at] & 15, data[at] & 7).astype(np.int64)
+    for i in (1, 2, 3):
+        code = np.where(i < size, code << 6 | data[np.minimum(at + i, len(data) - 1)] & 63, code)
+    chosen = np.zeros(len(at), bool)
+    for low, high in _UNSPACED:
+        chosen |= (code >= low) & (code <= high)
+    return at[chosen], (at + size)[chosen]
+
+
 class Words:
     """The words of a batch of texts: ``starts`` and ``ends`` in the flat bytes.
 
     ``first[i]:first[i + 1]`` are the words of text i. ``separators`` says which
-    bytes part words.
+    bytes part words. With ``characters``, each character of a script without
+    spaces is a word.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITE_SPACE):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITE_SPACE, characters: bool = False):
         inside = ~separators[data]
         start, end = inside.copy(), inside.copy()
         start[1:] &= ~inside[:-1]
         end[:-1] &= ~inside[1:]
+        if characters:
+            begin, stop = unspaced_characters(data)
+            start[begin] = end[stop - 1] = True
+            begin, stop = begin[begin > 0], stop[stop < len(data)]
+            end[begin - 1], start[stop] = inside[begin - 1], inside[stop]
         filled = offsets[:-1][np.diff(offsets) > 0]
         start[filled] = inside[filled]
         last = offsets[1:][np.diff(offsets) > 0] - 1

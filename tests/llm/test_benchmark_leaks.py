@@ -5,7 +5,7 @@ import random
 import re
 from itertools import combinations
 
-from marquee.llm.benchmark_leaks import AGREEMENT, MASKS, OVERLAP, drop_leaked, find_leaks
+from marquee.llm.benchmark_leaks import AGREEMENT, MASKS, OVERLAP, SHORT_MASKS, drop_leaked, find_leaks
 
 
 def words(text):
@@ -26,6 +26,32 @@ def test_masks_tolerate_two_replacements():
         assert any(not {start + o for o in mask} & {*bad} for mask in MASKS for start in range(OVERLAP - mask[-1]))
 
 
+def test_short_masks_tolerate_every_allowed_replacement():
+    for n in range(8, OVERLAP):
+        for bad in combinations(range(n), n - math.ceil(AGREEMENT * n)):
+            assert any(not {start + o for o in mask} & {*bad} for mask in SHORT_MASKS for start in range(n - mask[-1]))
+
+
+def test_short_items(spark):
+    items, docs, expected = [], [], set()
+    for n in range(1, OVERLAP):
+        item = [f"w{n}x{i}" for i in range(n)]
+        items.append((n, " ".join(item)))
+        allowed = n - math.ceil(AGREEMENT * n) if n >= 8 else 0
+        for k in range(min(n, allowed + 1) + 1):
+            for bad in combinations(range(n), k):
+                if k <= allowed:
+                    expected.add((len(docs), n))
+                docs.append((len(docs), " ".join(["before", *("other" if i in bad else w for i, w in enumerate(item)), "after"])))
+    # Without spaces: 16 and 5 characters.
+    items += [(50, "\u5317\u4eac\u662f\u4e2d\u56fd\u7684\u9996\u90fd\u4e5f\u662f\u4e00\u5ea7\u53e4\u8001\u57ce\u5e02"), (51, "\u6771\u4eac\u30bf\u30ef\u30fc")]
+    for item, text in items[-2:]:
+        expected.add((len(docs), item))
+        docs += [(len(docs), f"\u6211{text}\u5417 yes"), (len(docs) + 1, text[:4])]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected
+
+
 def test_leaks_match_brute_force(spark):
     rng = random.Random(3)
     vocabulary = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(500)]
