@@ -14,12 +14,12 @@ and these counts are looked up for every document in turn.
 
 from __future__ import annotations
 
+import json
 import os
-import re
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 
 from marquee.llm.tables import most_frequent, stored
 from marquee.llm.text_batches import bounded, limit_batches
-from marquee.llm.word_bpe import id_pieces, vocabulary_text
+from marquee.llm.word_bpe import WORD, id_pieces, vocabulary_text
 
 #: Bytes of a document that one entry of the state vectors covers.
 STRETCH = 2048
@@ -35,27 +35,22 @@ STRETCH = 2048
 #: Pairs of ids whose counts every task gets; all others are joined.
 COMMON_PAIRS = 1 << 18
 
-#: Encoded stretches that a task keeps, and the characters of the longest one.
-KNOWN, KNOWN_LENGTH = 1 << 17, 64
-
-#: No token of either vocabulary reaches across these places.
-_CUT = re.compile(r"(?<=\S)(?= )")
-
 
 class Pieces:
     """Numbered byte strings, spelled out for whole arrays of numbers at once."""
 
     def __init__(self, pieces: list[bytes]):
-        self.size = np.array([len(p) for p in pieces], np.int64)
-        self.start = np.cumsum(self.size) - self.size
+        self.size = np.array([len(p) for p in pieces], np.int32)
+        self.start = np.cumsum(self.size, dtype=np.int32) - self.size
         self.flat = np.frombuffer(b"".join(pieces), np.uint8)
 
     def spell(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(the strings one after another, where each of them ends)."""
         size = self.size[numbers]
-        ends = np.cumsum(size)
-        shift = np.repeat(self.start[numbers] - ends + size, size)
-        return self.flat[np.arange(len(shift)) + shift], ends
+        ends = np.cumsum(size, dtype=np.int32)
+        at = np.repeat(self.start[numbers] - ends + size, size)
+        at += np.arange(len(at), dtype=np.int32)
+        return self.flat[at], ends
 
 
 def model_pieces(model: SentencePieceProcessor) -> list[bytes]:
@@ -65,32 +60,32 @@ def model_pieces(model: SentencePieceProcessor) -> list[bytes]:
 
 
 class BothTokenizers:
-    """Encodes texts with both vocabularies, common stretches between spaces only once."""
+    """Encodes texts with a byte-level BPE vocabulary (A) and a sentencepiece model (B)."""
 
     def __init__(self, vocabulary: str, model: bytes):
-        self.a = Tokenizer.from_str(vocabulary)
-        self.a.no_truncation()
-        self.a.no_padding()
-        self.a.encode_special_tokens = True
+        pieces = id_pieces(vocabulary)
+        special = {x["id"] for x in json.loads(vocabulary)["added_tokens"]}
+        ranks = {p: i for i, p in enumerate(pieces) if i not in special}
+        self.a = tiktoken.Encoding("a", pat_str=WORD, mergeable_ranks=ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_proto=model)
-        self.known: dict[str, tuple[bytes, bytes]] = {}
-
-    def encode(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
-        """The ids of each text in A and in B, as 32-bit numbers. Texts start with the space that B would add."""
-        if len(self.known) > KNOWN:
-            self.known.clear()
-        parts = [_CUT.split(t) for t in texts]
-        known, long = self.known, {}
-        new = [w for w in set(chain.from_iterable(parts)) if w not in known]
-        for at in range(0, len(new), 4096):
-            some = new[at : at + 4096]
-            b = self.b.encode([w[1:] for w in some], num_threads=1)
-            for word, x, y in zip(some, self.a.encode_batch_fast(some, add_special_tokens=False), b, strict=True):
-                # B adds no space to nothing, so a lone space at the end of a text is left to be named.
-                y = y or [self.b.piece_to_id("▁")]
-                (known if len(word) <= KNOWN_LENGTH else long)[word] = np.array(x.ids, np.int32).tobytes(), np.array(y, np.int32).tobytes()
-        found = [[known.get(w) or long[w] for w in p] for p in parts]
-        return [(b"".join([x for x, _ in p]), b"".join([y for _, y in p])) for p in found]
+        self.vocabulary = vocabulary
+        self.pieces = Pieces(pieces), Pieces(model_pieces(self.b))
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a text in A and in B; it starts with the space that B adds."""
+        try:
+            a = self.a.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
+        except ValueError:
+            a = self._encode_slowly(text)
+        return a, np.array(self.b.encode(text[1:]), np.int32)
+
+    def _encode_slowly(self, text: str) -> np.ndarray:
+        """Also splits texts with a million spaces in a row, which are too much for the fast encoder."""
+        plain = Tokenizer.from_str(self.vocabulary)
+        plain.no_truncation()
+        plain.no_padding()
+        plain.encode_special_tokens = True
+        return np.array(plain.encode(text, add_special_tokens=False).ids, np.int32)
 
 
 def common_ends(a: np.ndarray, b: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,11 +115,55 @@ def _lists(values: pa.Array, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), values)
 
 
+def aligned_batches(batches, vocabulary: str, model: bytes):
+    """The rows of ``align`` for batches of (id, text)."""
+    both = BothTokenizers(vocabulary, model)
+    a_pieces, b_pieces = both.pieces
+    width = len(b_pieces.size)
+    # Each id in decimal, followed by one of four separators.
+    names = Pieces([b"%d%s" % (i, s) for i in range(max(len(a_pieces.size), width)) for s in (b",", b"|", b";", b"")])
+    for batch in bounded(batches, "text"):
+        rows = batch.num_rows
+        texts = [" " + t if t else "" for t in batch.column("text").to_pylist()]
+        encoded = []
+        for row, text in enumerate(texts):
+            ids = both.encode(text) if text else ()
+            if not all(p.spell(x)[0].tobytes() == text.encode() for p, x in zip(both.pieces, ids)):
+                texts[row], ids = "", ()
+            encoded.append(ids or (np.zeros(0, np.int32),) * 2)
+        n_a, n_b = (np.array([len(e[side]) for e in encoded]) for side in (0, 1))
+        a, b = (np.concatenate([e[side] for e in encoded]) for side in (0, 1))
+        a_ends, b_ends = np.cumsum(a_pieces.size[a]), np.cumsum(b_pieces.size[b])
+        ends = np.append(0, np.cumsum([len(t.encode()) for t in texts]))
+        starts = np.concatenate([np.arange(x, y, STRETCH) for x, y in zip(ends, ends[1:])])
+        i, j = common_ends(a_ends, b_ends, starts, np.append(starts[1:], ends[-1]))
+
+        row = np.searchsorted(np.cumsum(n_a), i, "right")
+        n_groups = np.bincount(row, minlength=rows)
+        # Every group puts its A tokens before its B tokens: each token moves back by those of the other side before it.
+        a_code, b_code = a.astype(np.int64) * 4, b.astype(np.int64) * 4
+        a_code[i] += 1
+        b_code[j] += 2
+        b_code[np.cumsum(n_b)[n_b > 0] - 1] += 1
+        code = np.empty(len(a) + len(b), np.int64)
+        code[np.arange(len(a)) + np.append(0, j + 1)[np.searchsorted(i, np.arange(len(a)))]] = a_code
+        code[np.arange(len(b)) + (i + 1)[np.searchsorted(j, np.arange(len(b)))]] = b_code
+        spelled, stops = names.spell(code)
+        stops = np.append(0, stops)[np.append(0, np.cumsum(n_a + n_b))].astype(np.int32)
+        groups = pa.StringArray.from_buffers(rows, pa.py_buffer(stops), pa.py_buffer(spelled))
+
+        pair, times = np.unique(row << 40 | a[i].astype(np.int64) * width + b[j], return_counts=True)
+        ids = pair & ((1 << 40) - 1)
+        links = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (ids // width, ids % width, times)], ["a", "b", "times"])
+        columns = [batch.column("id"), *map(pa.array, (n_a, n_b, n_groups)), groups, _lists(links, np.bincount(pair >> 40, minlength=rows))]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "n_a", "n_b", "n_groups", "groups", "links"])
+
+
 def align(docs: DataFrame, vocabulary: str, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_a, n_b, n_groups, groups, links) of every row.
 
-    ``vocabulary`` is the content of a byte-level BPE tokenizer file (A) and
-    ``model`` that of a sentencepiece model (B) which puts a space before the
+    ``vocabulary`` is the content of a byte-level BPE tokenizer file (A), with
+    ids in the order of its merges, and ``model`` that of a sentencepiece model (B) which puts a space before the
     text; A encodes the text with that space too. Names of special tokens in a
     text are plain text. ``groups`` lists the ids of each group, as in
     ``a1,a2|b1;a3|b2,b3``, and ``links`` the linked pairs of ids and how many
@@ -135,51 +174,9 @@ def align(docs: DataFrame, vocabulary: str, model: bytes, id_col: str = "doc_id"
     an id are treated like all others; other columns are ignored.
     """
     limit_batches(docs.sparkSession)
-
-    def run(batches):
-        both = BothTokenizers(vocabulary, model)
-        a_pieces, b_pieces = Pieces(id_pieces(vocabulary)), Pieces(model_pieces(both.b))
-        width = len(b_pieces.size)
-        # Each id in decimal, followed by one of four separators.
-        names = Pieces([b"%d%s" % (i, s) for i in range(max(len(a_pieces.size), width)) for s in (b",", b"|", b";", b"")])
-        for batch in bounded(batches, "text"):
-            rows = batch.num_rows
-            texts = [" " + t if t else "" for t in batch.column("text").to_pylist()]
-            encoded = [[np.frombuffer(x, np.int32) for x in e] for e in both.encode(texts)]
-            for row, text in enumerate(texts):
-                spelled = text and all(p.spell(x)[0].tobytes() == text.encode() for p, x in zip((a_pieces, b_pieces), encoded[row], strict=True))
-                if not spelled:
-                    texts[row], encoded[row] = "", [np.zeros(0, np.int32)] * 2
-            n_a, n_b = (np.array([len(e[side]) for e in encoded]) for side in (0, 1))
-            a, b = (np.concatenate([e[side] for e in encoded]) for side in (0, 1))
-            a_ends, b_ends = np.cumsum(a_pieces.size[a]), np.cumsum(b_pieces.size[b])
-            ends = np.append(0, np.cumsum([len(t.encode()) for t in texts]))
-            starts = np.concatenate([np.arange(x, y, STRETCH) for x, y in zip(ends, ends[1:])])
-            i, j = common_ends(a_ends, b_ends, starts, np.append(starts[1:], ends[-1]))
-
-            row = np.searchsorted(np.cumsum(n_a), i, "right")
-            n_groups = np.bincount(row, minlength=rows)
-            # Every group puts its A tokens before its B tokens: each token moves back by those of the other side before it.
-            a_code, b_code = a.astype(np.int64) * 4, b.astype(np.int64) * 4
-            a_code[i] += 1
-            b_code[j] += 2
-            b_code[np.cumsum(n_b)[n_b > 0] - 1] += 1
-            code = np.empty(len(a) + len(b), np.int64)
-            code[np.arange(len(a)) + np.append(0, j + 1)[np.searchsorted(i, np.arange(len(a)))]] = a_code
-            code[np.arange(len(b)) + (i + 1)[np.searchsorted(j, np.arange(len(b)))]] = b_code
-            spelled, stops = names.spell(code)
-            stops = np.append(0, stops)[np.append(0, np.cumsum(n_a + n_b))].astype(np.int32)
-            groups = pa.StringArray.from_buffers(rows, pa.py_buffer(stops), pa.py_buffer(spelled))
-
-            pair, times = np.unique(row << 40 | a[i].astype(np.int64) * width + b[j], return_counts=True)
-            ids = pair & ((1 << 40) - 1)
-            links = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (ids // width, ids % width, times)], ["a", "b", "times"])
-            columns = [batch.column("id"), *map(pa.array, (n_a, n_b, n_groups)), groups, _lists(links, np.bincount(pair >> 40, minlength=rows))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_a", "n_b", "n_groups", "groups", "links"])
-
     chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {chosen.schema['id'].dataType.simpleString()}, n_a long, n_b long, n_groups long, groups string, links array<struct<a:int,b:int,times:int>>"
-    return chosen.mapInArrow(run, schema).withColumnRenamed("id", id_col)
+    return chosen.mapInArrow(lambda batches: aligned_batches(batches, vocabulary, model), schema).withColumnRenamed("id", id_col)
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import os
 import random
-from collections import Counter
+from collections import Counter, deque
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -32,14 +32,16 @@ def brute_force(texts, model):
         if b"".join(a_bytes[i] for i in x) != whole or b"".join(b_bytes[i] for i in y) != whole:
             x, y = [], []
         groups, links, left, right, u, v = [], [], [], [], 0, 0
-        todo = [(i, len(a_bytes[i])) for i in x], [(i, len(b_bytes[i])) for i in y]
+        todo = deque((i, len(a_bytes[i])) for i in x), deque((i, len(b_bytes[i])) for i in y)
         while todo[0] or todo[1]:
             if u <= v:
-                i, n = todo[0].pop(0)
-                left, u = [*left, i], u + n
+                i, n = todo[0].popleft()
+                left.append(i)
+                u += n
             else:
-                i, n = todo[1].pop(0)
-                right, v = [*right, i], v + n
+                i, n = todo[1].popleft()
+                right.append(i)
+                v += n
             if u == v:
                 groups.append(",".join(map(str, left)) + "|" + ",".join(map(str, right)))
                 links.append((left[-1], right[-1]))
@@ -55,7 +57,7 @@ def test_matches_brute_force(spark, model, monkeypatch, common):
     rng = random.Random(5)
     parts = ["the", " the", " ", "  ", "\n", " \n ", "don't", "Straße", "日本語", " ", "\x85", "123", "é", "<|endoftext|>", "<s>", "<0x41>", "🙂", "\t", "\x00", " antidisestablishment", "é"]
     texts = ["".join(rng.choices(parts, k=rng.choice([1, 4, 50]))) for _ in range(150)]
-    texts += ["a▁b", "", None, " ", "  ", "x", "x " * 20_000, "y" * 5_000, texts[0]]
+    texts += ["a▁b", "", None, " ", "  ", "x", "x " * 20_000, "y" * 5_000, " " * 1_000_000 + "a", texts[0]]
     frame = spark.createDataFrame([(i if i else None, t) for i, t in enumerate(texts)], "doc_id long, text string").selectExpr("*", "1 as links", "2 as id")
     expected = brute_force(texts, model)
     counts = Counter(pair for *_, links in expected for pair in links)
