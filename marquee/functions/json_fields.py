@@ -20,6 +20,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_one_array(c: Column) -> Column:
+    """Whether text that starts with a JSON array holds nothing else, given that it ends with a bracket.
+
+    A flat list has a single closing bracket, its last character. Other text is
+    put into a list and into an object: whatever follows the array would have to
+    end the one and to go on in the other.
+    """
+    in_list = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>")
+    in_object = F.from_json(F.concat(F.lit('{"a":'), c, F.lit("}")), "struct<a:string>")
+    return (F.instr(c, "]") == F.length(c)) | ((F.size(in_list) == 1) & in_object.getField("a").isNotNull())
+
+
 def parse_array(c, element: str) -> Column:
     """Parse a JSON array cell into ``array<element>``; NULL unless it is a valid array.
 
@@ -29,7 +41,7 @@ def parse_array(c, element: str) -> Column:
     # Only an array with other elements than objects fails the first parse and needs the second.
     mixed = F.transform(F.from_json(c, "array<string>"), lambda e: F.from_json(e, element))
     # The parser stops after the first value, so text behind the array has to be ruled out here.
-    return F.when(c.startswith("[") & c.endswith("]"), F.coalesce(F.from_json(c, f"array<{element}>"), mixed))
+    return F.when(c.startswith("[") & c.endswith("]") & is_one_array(c), F.coalesce(F.from_json(c, f"array<{element}>"), mixed))
 
 
 def array_count(parsed: Column) -> Column:

@@ -19,8 +19,13 @@ def _col(c) -> Column:
 
 
 def truncated(c, to: str = "int") -> Column:
-    """Decimal text (edge spaces ignored, exponent allowed) truncated to an integer type."""
-    return F.trim(_col(c)).try_cast(_DECIMAL).try_cast(to)
+    """Decimal text (edge spaces ignored, exponent allowed) truncated to an integer type.
+
+    Digits that the decimal type cannot hold are cut off first, because the cast would round them.
+    """
+    c = F.trim(_col(c))
+    c = F.when(F.length(c) > 19, F.regexp_replace(c, r"(\.[0-9]{18})[0-9]+$", "$1")).otherwise(c)
+    return c.try_cast(_DECIMAL).try_cast(to)
 
 
 def to_int(c) -> Column:

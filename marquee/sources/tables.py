@@ -9,6 +9,8 @@ columns are projected and cast to it, so only the declared columns are scanned.
 from __future__ import annotations
 
 import csv
+import re
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +24,40 @@ def _is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith(".csv")
 
 
-def _headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The files under ``path`` by their header line; only the header of each file reaches the planner."""
-    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
-    numbered = lines.filter("start = 0").withColumn("line", F.monotonically_increasing_id())
-    first = numbered.groupBy("file").agg(F.min_by("value", "line").alias("header"))
-    found: dict[tuple[str, ...], list[str]] = {}
-    for row in first.collect():
-        found.setdefault(tuple(next(csv.reader([row["header"].removeprefix("\ufeff")]), [])), []).append(row["file"])
+def literal_path(path: str) -> str:
+    """``path`` as a pattern that matches only itself."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
+def _first_record(spark: SparkSession, file) -> tuple[tuple[str, ...], bool]:
+    """(cells of a CSV file's first record, whether its line ends in a carriage return), read from the start of the file alone."""
+    stream = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(file)
+    data, end = b"", -1
+    try:
+        while end < 0 and (more := bytes(stream.readNBytes(1 << 16))):
+            data += more
+            # A line end after an odd number of quotes lies within a cell.
+            end = next((m.start() for m in re.finditer(b"\n", data) if not data.count(b'"', 0, m.start()) % 2), -1)
+    finally:
+        stream.close()
+    record = data if end < 0 else data[:end]
+    return tuple(next(csv.reader([record.decode("utf-8-sig").removesuffix("\r")]), [])), record.endswith(b"\r")
+
+
+def _headers(spark: SparkSession, path: str) -> dict[tuple[tuple[str, ...], bool], list[str]]:
+    """The files under ``path`` by their first record; ``path`` is taken as it is if it exists, else as a pattern."""
+    jvm = spark.sparkContext._jvm
+    given = jvm.org.apache.hadoop.fs.Path(path)
+    exists = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(given)
+    listed = spark.read.text(literal_path(path) if exists else path).inputFiles()
+    # Listed names are percent-encoded.
+    files = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name)) for name in sorted(listed)]
+    with ThreadPoolExecutor(16) as pool:
+        headers = list(pool.map(lambda file: _first_record(spark, file), files))
+    found: dict[tuple[tuple[str, ...], bool], list[str]] = {}
+    for header, file in zip(headers, files, strict=True):
+        if header[0]:
+            found.setdefault(header, []).append(file.toString())
     return found
 
 
@@ -39,11 +67,11 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
     Cells may be quoted, span lines and hold ``""`` for a quote; a backslash is
     an ordinary character and an empty cell is null. Files may order their
     columns differently and have more than the declared ones; a file that lacks
-    one raises ValueError. A header has to fit on one line. A multi-line file
+    one raises ValueError, and empty files hold no rows. A multi-line file
     cannot be split, so point this at a folder of many files for parallelism.
     """
     parts = []
-    for header, files in _headers(spark, path).items():
+    for (header, returns), files in _headers(spark, path).items():
         missing = [c for c in schema.names if c not in header]
         if missing:
             raise ValueError(f"{files[0]} lacks the columns {', '.join(missing)}")
@@ -52,8 +80,11 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
         rows = (
             spark.read.schema(names).option("header", True).option("multiLine", True).option("quote", '"').option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("maxCharsPerColumn", -1)
-            .option("mode", "PERMISSIVE").csv(files)
+            .option("mode", "PERMISSIVE").csv([literal_path(f) for f in files])
         )
+        if returns:
+            # Spark takes the line end from the first line break it meets, which a cell may hold.
+            rows = rows.withColumn(names.names[-1], F.regexp_replace(names.names[-1], r"\r\z", ""))
         cells = [F.nullif(F.col(f"c{header.index(f.name)}"), F.lit("")).cast(f.dataType).alias(f.name) for f in schema.fields]
         parts.append(rows.select(cells))
     return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)

@@ -1,6 +1,7 @@
 """Inputs that once went wrong: odd numbers and JSON, long chains, CSV layouts, late files and other time zones."""
 
 import datetime
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,6 +28,19 @@ def test_text_behind_an_array_makes_it_invalid(spark):
     assert [r[0] for r in counts.collect()] == [None, 1, None, None, None]
 
 
+def test_only_one_whole_array_counts(spark):
+    texts = ['[{"gender":1}] x]', '[{"gender":1}][2]', "[1],[2]", "[1]]", "[1]} x]", '[1],"b":[2]', "[1]] x [2]", '[{"a":[1,[2]]}, {"b":"]]"}]', '[{"name":"a] b"}]', "[[]]"]
+    frame = spark.createDataFrame([(t,) for t in texts], "t string")
+    counts = frame.select(json_fields.array_count(json_fields.parse_array("t", "struct<gender:int>")))
+    assert [r[0] for r in counts.collect()] == [None] * 7 + [2, 1, 1]
+
+
+def test_fractions_are_cut_never_rounded(spark):
+    texts = ["7.9999999999999999999", "-7.99999999999999999999999", "0.99999999999999999999", "123456789012345678.9999999999999999999", "7.9", ".5", "5.", "1.5e3", "8.0000000000000000000000001x"]
+    frame = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in frame.select(numbers.to_long("t")).collect()] == [7, -7, 0, 123456789012345678, 7, 0, 5, 1500, None]
+
+
 def test_elements_of_any_type_count(spark):
     texts = ["[1, 2]", '[{"name": "a"}, 3, "b"]', "[]", "[1, 2", "[1 2]"]
     parsed = json_fields.parse_array("t", json_fields.NAMED_ELEMENT)
@@ -52,6 +66,22 @@ def test_csv_columns_are_matched_by_name(spark, scratch):
         tables.read_source(spark, f"{scratch}/in/*", StructType([*schema, StructField("country", StringType())]), "csv")
 
 
+def test_csv_under_any_path_and_with_any_header(spark, scratch):
+    # Made-up exports.
+    schema = StructType([StructField(c, StringType()) for c in ("id", "title")])
+    folder = pathlib.Path(scratch, "my films [2020] {a}*")
+    folder.mkdir()
+    (folder / "plain 100%.csv").write_text("id,title\n1,x\n")
+    (folder / "more.csv").write_text('\ufefftitle,"a ""long""\nname",id\r\n"y\nz",?,2\r\n')
+    (folder / "empty.csv").write_text("")
+    (pathlib.Path(scratch) / "my films 2").mkdir()
+    (pathlib.Path(scratch) / "my films 2" / "other.csv").write_text("id,title\n3,w\n")
+    read = lambda path: {tuple(r) for r in tables.read_source(spark, path, schema, "csv").collect()}
+    assert read(str(folder)) == {("1", "x"), ("2", "y\nz")}
+    assert read(str(folder / "plain 100%.csv")) == {("1", "x")}
+    assert read(f"{scratch}/my films*") == {("1", "x"), ("2", "y\nz"), ("3", "w")}
+
+
 def test_jobs_over_reordered_csv_match_parquet(spark, small, scratch):
     paths = []
     for name, schema in (("movies", schemas.MOVIES_TEXT), ("credits", schemas.CREDITS_TEXT), ("movie_metadata", schemas.METADATA_TEXT)):
