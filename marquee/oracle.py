@@ -6,21 +6,18 @@ returns, over the source tables registered as views under their own names.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def sql_text(name: str) -> str:
     """The reference SQL stored as ``marquee/plans/<name>.sql``.
 
-    A file may use the graded catalogue as a relation by writing
-    ``{graded_catalog}``; it is replaced by that file's query.
+    A file may use the result of another job as a relation by writing its name
+    in braces, as in ``{graded_catalog}``; it is replaced by that job's query.
     """
     text = resources.files("marquee.plans").joinpath(f"{name}.sql").read_text()
-    if "{graded_catalog}" in text:
-        text = text.replace("{graded_catalog}", "(" + sql_text("graded_catalog") + ")")
-    if "{merged_catalog}" in text:
-        text = text.replace("{merged_catalog}", "(" + sql_text("merged_catalog") + ")")
-    return text
+    return re.sub(r"\{([a-z_]+)\}", lambda m: f"({sql_text(m[1])})", text)
 
 
 def available() -> list[str]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from marquee.plans import catalog, chart, deliveries, estimates, identity, modelling, people, profit, quality, typed
+from marquee.plans import catalog, chart, deliveries, estimates, history, identity, modelling, people, profit, quality, typed
 from marquee.streaming import deliveries as streaming
 
 JOBS = {
@@ -65,6 +65,7 @@ JOBS = {
     "movies_upsert": deliveries.movies_upsert,
     "metadata_upsert": deliveries.metadata_upsert,
     "refreshed_graded_catalog": deliveries.refreshed_graded_catalog,
+    "film_history": history.film_history,
     "chart_parse": chart.chart_parse,
     "chart_catalog_match": chart.chart_catalog_match,
     "distributor_share": chart.distributor_share,
@@ -72,6 +73,7 @@ JOBS = {
     "crew_department_counts": people.crew_department_counts,
     "person_filmography": people.person_filmography,
     "frequent_costar_pairs": people.frequent_costar_pairs,
+    "cast_track_record": people.cast_track_record,
     "film_identity_clusters": identity.film_identity_clusters,
     "approx_profit_deciles": estimates.approx_profit_deciles,
     "approx_distinct_titles": estimates.approx_distinct_titles,
