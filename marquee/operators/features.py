@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import text
+from marquee.functions.rows import row_digest
 from marquee.operators.positions import global_position
 
 # The twelve numeric model features, in vector order.
@@ -34,6 +35,30 @@ NUMERIC_FEATURES = [
 CATEGORY = "content_rating"
 MULTI = "genres"
 
+#: Stands for a missing category; no real text starts with this character.
+MISSING = "\u0000missing"
+
+
+@dataclass(frozen=True)
+class FeatureColumns:
+    """The columns that make the feature vector: numbers, categories and '|'-delimited lists.
+
+    A number in ``nullable`` counts as 0 where it is missing and has a second
+    slot that says so. Columns in ``unscaled`` keep their values when the others
+    are divided by their quartile range, which would turn the slot of a rare or
+    very common category into 0; their slots come last.
+    """
+
+    numeric: tuple[str, ...] = tuple(NUMERIC_FEATURES)
+    categories: tuple[str, ...] = (CATEGORY,)
+    lists: tuple[str, ...] = (MULTI,)
+    nullable: tuple[str, ...] = ()
+    unscaled: tuple[str, ...] = ()
+
+
+#: The features of the profit models.
+PROFIT_FEATURES = FeatureColumns()
+
 
 def genre_tokens(col: str = MULTI):
     """Genre text split on '|', empty tokens kept."""
@@ -58,8 +83,9 @@ def token_vocabulary(rows: DataFrame, col: str = MULTI) -> DataFrame:
 
 
 def vocabulary_list(rows: DataFrame, col: str = MULTI) -> list[str]:
-    """The token vocabulary in slot order (the feature encoders need it as a list)."""
-    return [r["token"] for r in token_vocabulary(rows, col).orderBy("slot").collect()]
+    """The tokens in slot order (the feature encoders need them as a list)."""
+    tokens = rows.select(F.explode(genre_tokens(col)).alias("token")).groupBy("token").count()
+    return [r["token"] for r in tokens.orderBy(F.desc("count"), "token").collect()]
 
 
 def category_index(rows: DataFrame, col: str = CATEGORY) -> DataFrame:
@@ -73,61 +99,68 @@ def category_index(rows: DataFrame, col: str = CATEGORY) -> DataFrame:
     ).select(col, "films", "category_index", "one_hot_slot")
 
 
-def category_labels(rows: DataFrame, col: str = CATEGORY) -> list[str]:
-    return [r[col] for r in category_index(rows, col).orderBy("category_index").collect()]
-
-
 @dataclass
 class FeatureLayout:
-    """Names of the assembled feature slots and the input column of each."""
+    """Names of the feature slots and the input column of each."""
+
+    names: list[str] = field(default_factory=list)
+    sources: list[str] = field(default_factory=list)
 
-    numeric: list[str]
-    categories: list[str]
-    vocabulary: list[str]
-    names: list[str] = field(init=False)
-    sources: list[str] = field(init=False)
+    def add(self, source: str, names: list[str]) -> None:
+        self.names += names
+        self.sources += [source] * len(names)
 
-    def __post_init__(self):
-        self.names = list(self.numeric) + [f"{CATEGORY}={c}" for c in self.categories] + [
-            f"{MULTI}={t}" for t in self.vocabulary
-        ]
-        self.sources = list(self.numeric) + [CATEGORY] * len(self.categories) + [MULTI] * len(self.vocabulary)
 
+def with_tokens(rows: DataFrame, columns: FeatureColumns = PROFIT_FEATURES) -> DataFrame:
+    """Add the columns that the encoders read."""
+    no_tokens = F.array().cast("array<string>")
+    return rows.withColumns(
+        {f"_known_{c}": F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in columns.nullable}
+        | {f"_missing_{c}": F.col(c).isNull().cast("double") for c in columns.nullable}
+        | {f"_text_{c}": F.coalesce(F.col(c).cast("string"), F.lit(MISSING)) for c in columns.categories}
+        | {f"_tokens_{c}": F.coalesce(genre_tokens(c), no_tokens) for c in columns.lists}
+    )
 
-def feature_pipeline(train: DataFrame, label: str | None = "profit_grade") -> tuple[Pipeline, FeatureLayout]:
-    """Stages from raw graded columns to L1-normalised, quartile-scaled features.
 
-    Fitted on training rows only. The content-rating indexer keeps unseen values
-    in an extra index that the one-hot encoder drops, so an unseen rating gives
-    all-zero slots; unseen genre tokens are ignored by the fixed vocabulary.
+def fit_features(train: DataFrame, label: str | None = "profit_grade", columns: FeatureColumns = PROFIT_FEATURES) -> tuple[PipelineModel, FeatureLayout]:
+    """Stages from raw columns to scaled, L1-normalised ``features``, fitted on training rows only.
+
+    The category indexers keep unseen values in an extra index that the one-hot
+    encoders drop, so an unseen value gives all-zero slots; unseen tokens are
+    ignored by the fixed vocabularies.
     """
-    categories = category_labels(train)
-    vocabulary = vocabulary_list(train)
-    stages = [
-        StringIndexer(inputCol=CATEGORY, outputCol="_category_index", handleInvalid="keep",
-                      stringOrderType="frequencyDesc"),
-        OneHotEncoder(inputCol="_category_index", outputCol="_category_vector", dropLast=True),
-        CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol="_genre_tokens",
-                                             outputCol="_genre_vector", binary=True),
-        VectorAssembler(inputCols=NUMERIC_FEATURES + ["_category_vector", "_genre_vector"],
-                        outputCol="_assembled", handleInvalid="error"),
-        RobustScaler(inputCol="_assembled", outputCol="_scaled", withScaling=True, withCentering=False,
-                     lower=0.25, upper=0.75),
-        Normalizer(inputCol="_scaled", outputCol="features", p=1.0),
+    stages, inputs, vocabularies = [], {}, {}
+    for c in columns.numeric:
+        inputs[c] = [f"_known_{c}", f"_missing_{c}"] if c in columns.nullable else [c]
+    for c in columns.categories:
+        stages.append(StringIndexer(inputCol=f"_text_{c}", outputCol=f"_index_{c}", handleInvalid="keep", stringOrderType="frequencyDesc"))
+        stages.append(OneHotEncoder(inputCol=f"_index_{c}", outputCol=f"_vector_{c}", dropLast=True))
+        inputs[c] = [f"_vector_{c}"]
+    for c in columns.lists:
+        vocabularies[c] = vocabulary_list(train, c) or [""]
+        stages.append(CountVectorizerModel.from_vocabulary(vocabularies[c], inputCol=f"_tokens_{c}", outputCol=f"_vector_{c}", binary=True))
+        inputs[c] = [f"_vector_{c}"]
+    scaled = [c for c in inputs if c not in columns.unscaled]
+    rest = [c for c in inputs if c in columns.unscaled]
+    stages += [
+        VectorAssembler(inputCols=[x for c in scaled for x in inputs[c]], outputCol="_assembled", handleInvalid="error"),
+        RobustScaler(inputCol="_assembled", outputCol="_scaled", withScaling=True, withCentering=False, lower=0.25, upper=0.75),
     ]
+    if rest:
+        stages.append(VectorAssembler(inputCols=["_scaled", *[x for c in rest for x in inputs[c]]], outputCol="_whole", handleInvalid="error"))
+    stages.append(Normalizer(inputCol="_whole" if rest else "_scaled", outputCol="features", p=1.0))
     if label is not None:
         stages.append(StringIndexer(inputCol=label, outputCol="label", stringOrderType="frequencyDesc"))
-    return Pipeline(stages=stages), FeatureLayout(NUMERIC_FEATURES, categories, vocabulary or [""])
-
+    fitted = Pipeline(stages=stages).fit(with_tokens(train, columns))
 
-def with_tokens(rows: DataFrame) -> DataFrame:
-    """Add the genre token list the vectoriser reads."""
-    return rows.withColumn("_genre_tokens", F.coalesce(genre_tokens(MULTI), F.array().cast("array<string>")))
-
-
-def fit_features(train: DataFrame, label: str | None = "profit_grade") -> tuple[PipelineModel, FeatureLayout]:
-    pipeline, layout = feature_pipeline(train, label)
-    return pipeline.fit(with_tokens(train)), layout
+    labels = {c: list(fitted.stages[2 * i].labels) for i, c in enumerate(columns.categories)}
+    layout = FeatureLayout()
+    for c in scaled + rest:
+        if c in columns.numeric:
+            layout.add(c, [c, f"{c}={MISSING[1:]}"][: len(inputs[c])])
+        else:
+            layout.add(c, [f"{c}={x.removeprefix(MISSING[0])}" for x in labels.get(c) or vocabularies[c]])
+    return fitted, layout
 
 
 def seeded_unit(seed: int, key) -> F.Column:
@@ -136,6 +169,10 @@ def seeded_unit(seed: int, key) -> F.Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / F.lit(4294967296.0)
 
 
-def assign_side(rows: DataFrame, key: str = "movie_id", seed: int = 42, test_fraction: float = 0.2) -> DataFrame:
-    """Add ``side``: 'test' for about ``test_fraction`` of keys, else 'train'; all rows of a key agree."""
-    return rows.withColumn("side", F.when(seeded_unit(seed, key) < test_fraction, "test").otherwise("train"))
+def assign_side(rows: DataFrame, key: str | None = "movie_id", seed: int = 42, test_fraction: float = 0.2) -> DataFrame:
+    """Add ``side``: 'test' for about ``test_fraction`` of keys, else 'train'; all rows of a key agree.
+
+    Without a key the whole row decides, so repeated rows share a side.
+    """
+    unit = seeded_unit(seed, row_digest(rows.columns) if key is None else key)
+    return rows.withColumn("side", F.when(unit < test_fraction, "test").otherwise("train"))

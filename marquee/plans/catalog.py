@@ -317,14 +317,17 @@ def binary_profit_labels(spark: SparkSession, folder: str) -> DataFrame:
     return binary_profit_labels_from(graded_catalog(spark, folder))
 
 
+def extended_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The graded rows with the columns of ``EXTENDED_COLUMNS`` besides."""
+    src = Sources(spark, folder)
+    rows = modelling_rows(src.movies(), src.credits(), src.metadata(), extended=True)
+    return global_position(rows, profit_order() + [F.col(c).asc() for c in EXTENDED_COLUMNS]).frame
+
+
 def extended_features(spark: SparkSession, folder: str) -> DataFrame:
     """The proposal's extra features per graded row: true cast and crew sizes, runtime,
     film likes and production companies ('/' kept)."""
-    src = Sources(spark, folder)
-    rows = modelling_rows(src.movies(), src.credits(), src.metadata(), extended=True)
-    order = profit_order() + [F.col(c).asc() for c in EXTENDED_COLUMNS]
-    positioned = global_position(rows, order)
-    return positioned.frame.select("position", "movie_id", *EXTENDED_COLUMNS)
+    return extended_rows(spark, folder).select("position", "movie_id", *EXTENDED_COLUMNS)
 
 
 def revenue_bins(spark: SparkSession, folder: str, start: int = 81_000_000, width: int = 200_000_000, bins: int = 10) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from marquee.operators import evaluation, features
-from marquee.operators.features import CATEGORY, NUMERIC_FEATURES, FeatureLayout
+from marquee.operators.features import CATEGORY, MULTI, NUMERIC_FEATURES, PROFIT_FEATURES, FeatureColumns, FeatureLayout
 from marquee.operators.positions import global_position
 from marquee.operators.quantiles import values_at_ranks
 from marquee.plans.catalog import graded_catalog, modelling_films
@@ -66,11 +66,12 @@ def genre_indicators(spark: SparkSession, folder: str) -> DataFrame:
 
 def genre_indicators_from(graded: DataFrame) -> DataFrame:
     """Per graded row: the distinct vocabulary slots of its genres and the vocabulary width."""
-    vocab = features.vocabulary_list(graded)
-    lookup = F.create_map(*[x for i, t in enumerate(vocab) for x in (F.lit(t), F.lit(i))])
-    tokens = features.genre_tokens()
-    slots = F.array_sort(F.array_distinct(F.filter(F.transform(tokens, lambda t: lookup[t]), lambda s: s.isNotNull())))
-    return graded.select("position", "movie_id", slots.cast("array<int>").alias("genre_slots"), F.lit(len(vocab)).alias("width"))
+    vocabulary = features.token_vocabulary(graded)
+    tokens = graded.select("position", F.explode(F.array_distinct(features.genre_tokens())).alias("token"))
+    slots = tokens.join(vocabulary.select("token", "slot"), "token").groupBy("position").agg(F.array_sort(F.collect_list("slot")).alias("genre_slots"))
+    return graded.select("position", "movie_id").join(slots, "position", "left").select(
+        "position", "movie_id", F.coalesce("genre_slots", F.array().cast("array<int>")).alias("genre_slots"), F.lit(vocabulary.count()).cast("int").alias("width")
+    )
 
 
 def content_rating_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,33 +95,35 @@ def grade_label_index_from(graded: DataFrame) -> DataFrame:
     return idx.select("profit_grade", "films", F.col("category_index").cast("double").alias("label_index"))
 
 
-def _slot_values(graded: DataFrame, categories: list[str], vocab: list[str]) -> tuple[DataFrame, list[str]]:
-    """Per graded row, an array with one double per feature slot; and the slot names."""
-    tokens = features.genre_tokens()
-    onehot = [F.when(F.col(CATEGORY) == F.lit(c), 1.0).otherwise(0.0) for c in categories[:-1]] if categories else []
-    genre = [F.when(F.array_contains(tokens, F.lit(t)), 1.0).otherwise(0.0) for t in vocab]
-    values = F.array(*[F.col(c).cast("double") for c in NUMERIC_FEATURES], *onehot, *genre)
-    names = NUMERIC_FEATURES + [f"{CATEGORY}={c}" for c in categories[:-1]] + [f"genres={t}" for t in vocab]
-    return graded.withColumn("_values", values), names
+def _indicator_slots(graded: DataFrame) -> tuple[DataFrame, int]:
+    """(column, value, slot, films) of every content rating and genre slot, and the number of all slots."""
+    first = len(NUMERIC_FEATURES)
+    ratings = features.category_index(graded).filter(F.col("one_hot_slot").isNotNull())
+    genres = features.token_vocabulary(graded)
+    width = first + ratings.count()
+    slots = ratings.select(F.lit(CATEGORY).alias("column"), F.col(CATEGORY).alias("value"), (F.col("one_hot_slot") + first).alias("slot"), "films")
+    return slots.union(genres.select(F.lit(MULTI), "token", F.col("slot") + width, "films")), width + genres.count()
+
 
+def _quartiles(graded: DataFrame, slots: DataFrame, exact: bool) -> DataFrame:
+    """(slot, feature, q1, q3, scale) of every slot.
 
-def _quartiles(graded: DataFrame, names: list[str], exact: bool) -> DataFrame:
-    long = graded.select(F.posexplode("_values").alias("slot", "value"))
+    An indicator's quartiles follow from the number of rows that have it, so only
+    the twelve numbers of each row are looked at.
+    """
+    long = graded.select(F.posexplode(F.array(*[F.col(c).cast("double") for c in NUMERIC_FEATURES])).alias("slot", "value"))
     if exact:
-        q = values_at_ranks(long, ["slot"], "value", {"q1": 0.25, "q3": 0.75})
+        numeric = values_at_ranks(long, ["slot"], "value", {"q1": 0.25, "q3": 0.75})
     else:
-        q = long.groupBy("slot").agg(
+        numeric = long.groupBy("slot").agg(
             F.percentile_approx("value", 0.25, 10_000).alias("q1"), F.percentile_approx("value", 0.75, 10_000).alias("q3")
         )
-    label = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("slot") + 1)
+    numeric = numeric.select("slot", F.element_at(F.array(*[F.lit(n) for n in NUMERIC_FEATURES]), F.col("slot") + 1).alias("feature"), "q1", "q3")
+    rows = graded.count()
+    at = lambda p: (F.greatest(F.lit(1), F.ceil(F.lit(p) * rows)) > rows - F.col("films")).cast("double")
+    indicators = slots.select("slot", F.concat("column", F.lit("="), "value").alias("feature"), at(0.25).alias("q1"), at(0.75).alias("q3"))
     scale = F.when(F.col("q3") == F.col("q1"), F.lit(0.0)).otherwise(1.0 / (F.col("q3") - F.col("q1")))
-    return q.select(F.col("slot").cast("int"), label.alias("feature"), "q1", "q3", scale.alias("scale"))
-
-
-def _layout(graded: DataFrame):
-    categories = features.category_labels(graded)
-    vocab = features.vocabulary_list(graded)
-    return _slot_values(graded, categories, vocab)
+    return numeric.union(indicators).select(F.col("slot").cast("int"), "feature", "q1", "q3", scale.alias("scale"))
 
 
 def feature_quartiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,8 +133,7 @@ def feature_quartiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_quartiles_from(graded: DataFrame, exact: bool = True) -> DataFrame:
     """Lower and upper quartile and scale of every feature slot of graded rows."""
-    values, names = _layout(graded)
-    return _quartiles(values, names, exact=exact)
+    return _quartiles(graded, _indicator_slots(graded)[0], exact)
 
 
 def feature_quartiles_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,12 +148,24 @@ def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_vectors_from(graded: DataFrame) -> DataFrame:
     """Each graded row's features scaled by inverse quartile range, then L1-normalised."""
-    graded, names = _layout(graded)
-    scales = [r["scale"] for r in _quartiles(graded, names, exact=True).orderBy("slot").collect()]
-    scaled = F.zip_with(F.col("_values"), F.array(*[F.lit(float(s)) for s in scales]), lambda v, s: v * s)
-    l1 = F.aggregate(scaled, F.lit(0.0), lambda acc, x: acc + F.abs(x))
-    normalised = F.when(l1 > 0, F.transform(scaled, lambda x: x / l1)).otherwise(scaled)
-    return graded.select("position", "profit_grade", normalised.alias("features"))
+    slots, width = _indicator_slots(graded)
+    first = len(NUMERIC_FEATURES)
+    quartiles = _quartiles(graded, slots, exact=True)
+    scales = {r["slot"]: r["scale"] for r in quartiles.filter(F.col("slot") < first).collect()}
+    numeric = F.array(*[F.col(c).cast("double") * scales.get(i, 0.0) for i, c in enumerate(NUMERIC_FEATURES)])
+    # An indicator's quartiles are 0 or 1, so scaling leaves it as it is or removes it.
+    kept = slots.join(quartiles.filter(F.col("scale") > 0).select("slot"), "slot")
+    genres = F.transform(F.array_distinct(features.genre_tokens()), lambda t: F.struct(F.lit(MULTI).alias("column"), t.alias("value")))
+    held = F.concat(F.array(F.struct(F.lit(CATEGORY).alias("column"), F.col(CATEGORY).alias("value"))), genres)
+    found = graded.select("position", F.inline(held)).join(kept, ["column", "value"]).groupBy("position").agg(F.collect_list("slot").alias("_slots"))
+    rows = graded.select("position", "profit_grade", numeric.alias("_numeric")).join(found, "position", "left")
+    held = F.coalesce("_slots", F.array().cast("array<int>"))
+    indicators = F.transform(F.sequence(F.lit(first), F.lit(width - 1)), lambda i: F.array_contains(held, i).cast("double"))
+    scaled = F.concat("_numeric", indicators) if width > first else F.col("_numeric")
+    l1 = F.aggregate("_numeric", F.size(held).cast("double"), lambda total, x: total + F.abs(x))
+    return rows.withColumn("_l1", l1).select(
+        "position", "profit_grade", F.transform(scaled, lambda x: F.when(F.col("_l1") > 0, x / F.col("_l1")).otherwise(x)).alias("features")
+    )
 
 
 # ---------------------------------------------------------------------------
@@ -165,6 +179,7 @@ class Fitted:
     model: object
     train_rows: int
     test: DataFrame
+    columns: FeatureColumns = PROFIT_FEATURES
 
 
 @dataclass
@@ -176,22 +191,23 @@ class Prepared:
     stages: PipelineModel
     layout: FeatureLayout
     rows: int
+    columns: FeatureColumns
 
     def encoded(self, label: str | None = None) -> DataFrame:
-        out = self.stages.transform(features.with_tokens(self.train))
+        out = self.stages.transform(features.with_tokens(self.train, self.columns))
         return out if label is None else out.withColumn("label", F.col(label).cast("double"))
 
     def release(self) -> None:
         self.train.unpersist()
 
 
-def prepare(table: DataFrame, label: str | None) -> Prepared:
-    """Keep the training rows and fit the feature stages (and label index) on them once."""
-    train = table.filter(F.col("side") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-    stages, layout = features.fit_features(train, label)
-    indexer = stages.stages[0]
-    layout = FeatureLayout(NUMERIC_FEATURES, list(indexer.labels), layout.vocabulary)
-    return Prepared(table, train, stages, layout, train.count())
+def prepare(table: DataFrame, label: str | None, columns: FeatureColumns = PROFIT_FEATURES) -> Prepared:
+    """Fit the feature stages (and label index) on the training rows once; rows of a table that is not kept yet are kept."""
+    train = table.filter(F.col("side") == "train")
+    if not table.is_cached:
+        train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    stages, layout = features.fit_features(train, label, columns)
+    return Prepared(table, train, stages, layout, train.count(), columns)
 
 
 def _fit_with(prepared: Prepared | None, table: DataFrame, label: str | None, fit) -> Fitted:
@@ -200,34 +216,34 @@ def _fit_with(prepared: Prepared | None, table: DataFrame, label: str | None, fi
     model = fit(prep)
     if own:
         prep.release()
-    return Fitted(prep.stages, prep.layout, model, prep.rows, prep.table.filter(F.col("side") == "test"))
+    return Fitted(prep.stages, prep.layout, model, prep.rows, prep.table.filter(F.col("side") == "test"), prep.columns)
 
 
 def forest_grade(table: DataFrame, trees: int = 100, depth: int = 10, prepared: Prepared | None = None) -> Fitted:
-    """The grade forest; ``prepared`` shares training rows and feature stages with other models."""
+    """The grade forest; ``prepared`` shares training rows, feature stages and the label with other models."""
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth, seed=SEED)
     return _fit_with(prepared, table, "profit_grade", lambda p: forest.fit(p.encoded()))
 
 
 def one_vs_rest_grade(table: DataFrame, prepared: Prepared | None = None) -> Fitted:
-    """One-vs-rest logistic regression on the grade."""
+    """One-vs-rest logistic regression on the grade, or on the label of ``prepared``."""
     base = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, tol=1e-6, fitIntercept=True, regParam=0.0)
     ovr = OneVsRest(classifier=base, featuresCol="features", labelCol="label")
     return _fit_with(prepared, table, "profit_grade", lambda p: ovr.fit(p.encoded()))
 
 
-def with_predicted_grade(stages: PipelineModel, model, rows: DataFrame) -> DataFrame:
-    """Adds ``predicted_grade``. The label's own stage is left out, so grades that training never saw do no harm."""
+def with_predicted_grade(stages: PipelineModel, model, rows: DataFrame, columns: FeatureColumns = PROFIT_FEATURES) -> DataFrame:
+    """Adds ``predicted_grade``. The label's own stage is left out, so labels that training never saw do no harm."""
     labels = stages.stages[-1].labels
-    scored = model.transform(PipelineModel(stages.stages[:-1]).transform(features.with_tokens(rows)))
+    scored = model.transform(PipelineModel(stages.stages[:-1]).transform(features.with_tokens(rows, columns)))
     return scored.withColumn("predicted_grade", F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1))
 
 
-def _grade_predictions(fitted: Fitted, rows: DataFrame) -> DataFrame:
-    return with_predicted_grade(fitted.features, fitted.model, rows)
+def grade_predictions(fitted: Fitted, rows: DataFrame) -> DataFrame:
+    return with_predicted_grade(fitted.features, fitted.model, rows, fitted.columns)
 
 
-def _save(fitted: Fitted, path: str | None) -> None:
+def save(fitted: Fitted, path: str | None) -> None:
     if path:
         fitted.features.write().save(f"{path}/features")
         fitted.model.write().save(f"{path}/model")
@@ -236,15 +252,15 @@ def _save(fitted: Fitted, path: str | None) -> None:
 def forest_grade_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Held-out grade predictions of the 100-tree, depth-10 random forest (model saved)."""
     fitted = forest_grade(modelling_table(spark, folder))
-    _save(fitted, model_path or scratch_path(spark, "forest-grade-model"))
-    return _grade_predictions(fitted, fitted.test).select("position", "movie_id", "profit_grade", "predicted_grade")
+    save(fitted, model_path or scratch_path(spark, "forest-grade-model"))
+    return grade_predictions(fitted, fitted.test).select("position", "movie_id", "profit_grade", "predicted_grade")
 
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The forest's held-out predictions beside their labels and feature vectors, numbered by profit position."""
     fitted = forest_grade(modelling_table(spark, folder))
     labels = fitted.features.stages[-1].labels
-    scored = _grade_predictions(fitted, fitted.test).select(
+    scored = grade_predictions(fitted, fitted.test).select(
         "position", "movie_id", "prediction",
         (F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("profit_grade")) - 1).cast("double").alias("indexed_label"),
         vector_to_array("features").alias("normalized_features"),
@@ -256,12 +272,12 @@ def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
 def logistic_grade_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Held-out grade predictions of one-vs-rest logistic regression (model saved)."""
     fitted = one_vs_rest_grade(modelling_table(spark, folder))
-    _save(fitted, model_path or scratch_path(spark, "logistic-grade-model"))
-    return _grade_predictions(fitted, fitted.test).select("position", "movie_id", "profit_grade", "predicted_grade")
+    save(fitted, model_path or scratch_path(spark, "logistic-grade-model"))
+    return grade_predictions(fitted, fitted.test).select("position", "movie_id", "profit_grade", "predicted_grade")
 
 
 def _grade_metrics(spark: SparkSession, name: str, fitted: Fitted) -> tuple:
-    preds = _grade_predictions(fitted, fitted.test).persist(StorageLevel.MEMORY_AND_DISK)
+    preds = grade_predictions(fitted, fitted.test).persist(StorageLevel.MEMORY_AND_DISK)
     rows = preds.count()
     acc = evaluation.accuracy(preds, label="profit_grade", prediction="predicted_grade")
     preds.unpersist()
@@ -275,7 +291,7 @@ def grade_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     neighbouring bands are expected to mix more than distant ones.
     """
     fitted = forest_grade(modelling_table(spark, folder))
-    preds = _grade_predictions(fitted, fitted.test)
+    preds = grade_predictions(fitted, fitted.test)
     return preds.groupBy("profit_grade", "predicted_grade").agg(F.count(F.lit(1)).alias("films"))
 
 
@@ -287,8 +303,8 @@ def grade_experiment(spark: SparkSession, folder: str, output_path: str | None =
     ovr = one_vs_rest_grade(table, prepared=prepared)
     prepared.release()
     root = model_path or scratch_path(spark, "grade-experiment")
-    _save(forest, f"{root}/forest")
-    _save(ovr, f"{root}/one_vs_rest")
+    save(forest, f"{root}/forest")
+    save(ovr, f"{root}/one_vs_rest")
     rows = [_grade_metrics(spark, "forest", forest), _grade_metrics(spark, "one_vs_rest", ovr)]
     table.unpersist()
     out = spark.createDataFrame(rows, "model string, train_rows bigint, test_rows bigint, accuracy double")
@@ -351,14 +367,14 @@ def _binary_scores(fitted: Fitted, rows: DataFrame) -> DataFrame:
 def forest_profit_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Held-out profit scores of the 20-tree random forest (model saved)."""
     fitted = _binary_fit(modelling_table(spark, folder), "forest")
-    _save(fitted, model_path or scratch_path(spark, "forest-profit-model"))
+    save(fitted, model_path or scratch_path(spark, "forest-profit-model"))
     return _binary_scores(fitted, fitted.test).select("position", "movie_id", "profitable", "prediction", "probability")
 
 
 def logistic_profit_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Held-out profit scores of binomial logistic regression (model saved)."""
     fitted = _binary_fit(modelling_table(spark, folder), "logistic")
-    _save(fitted, model_path or scratch_path(spark, "logistic-profit-model"))
+    save(fitted, model_path or scratch_path(spark, "logistic-profit-model"))
     return _binary_scores(fitted, fitted.test).select("position", "movie_id", "profitable", "prediction", "probability")
 
 
@@ -379,8 +395,8 @@ def profit_experiment(spark: SparkSession, folder: str, output_path: str | None
     logistic = _binary_fit(table, "logistic", prepared)
     prepared.release()
     root = model_path or scratch_path(spark, "profit-experiment")
-    _save(forest, f"{root}/forest")
-    _save(logistic, f"{root}/logistic")
+    save(forest, f"{root}/forest")
+    save(logistic, f"{root}/logistic")
     rows = [_binary_metrics("forest", forest), _binary_metrics("logistic", logistic)]
     table.unpersist()
     out = spark.createDataFrame(rows, "model string, test_rows bigint, positives bigint, auc_hard double, auc_score double")
@@ -441,7 +457,7 @@ def class_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def release_grade_model(spark: SparkSession, path: str, graded: Callable[[], DataFrame]) -> tuple[PipelineModel, RandomForestClassificationModel]:
     """Feature stages and grade forest saved under ``path``; fitted on the rows of ``graded`` and saved there if there are none."""
     if not (path_exists(spark, f"{path}/features/metadata") and path_exists(spark, f"{path}/model/metadata")):
-        _save(forest_grade(graded().filter("status = 'Released'").withColumn("side", F.lit("train"))), path)
+        save(forest_grade(graded().filter("status = 'Released'").withColumn("side", F.lit("train"))), path)
     return PipelineModel.load(f"{path}/features"), RandomForestClassificationModel.load(f"{path}/model")
 
 

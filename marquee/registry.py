@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from marquee.plans import catalog, chart, deliveries, estimates, history, identity, modelling, people, profit, quality, typed
+from marquee.plans import catalog, chart, deliveries, estimates, experiments, history, identity, modelling, people, profit, quality, typed
 from marquee.streaming import deliveries as streaming
 
 JOBS = {
@@ -56,6 +56,8 @@ JOBS = {
     "compare_models": modelling.compare_models,
     "single_feature_auc": modelling.single_feature_auc,
     "class_probabilities": modelling.class_probabilities,
+    "revenue_interval_experiment": experiments.revenue_interval_experiment,
+    "decade_backtest": experiments.decade_backtest,
     "score_new_movies": modelling.score_new_movies,
     "landing_movie_records": deliveries.landing_movie_records,
     "landing_metadata_records": deliveries.landing_metadata_records,
@@ -68,6 +70,7 @@ JOBS = {
     "film_history": history.film_history,
     "chart_parse": chart.chart_parse,
     "chart_catalog_match": chart.chart_catalog_match,
+    "chart_train_test_split": chart.chart_train_test_split,
     "distributor_share": chart.distributor_share,
     "revenue_vs_chart": chart.revenue_vs_chart,
     "crew_department_counts": people.crew_department_counts,
