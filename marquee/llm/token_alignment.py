@@ -14,20 +14,17 @@ and these counts are looked up for every document in turn.
 
 from __future__ import annotations
 
-import json
 import os
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from marquee.llm.tables import most_frequent, stored
-from marquee.llm.text_batches import bounded, limit_batches
-from marquee.llm.word_bpe import WORD, id_pieces, vocabulary_text
+from marquee.llm.text_batches import Pieces, bounded, limit_batches
+from marquee.llm.word_bpe import ByteBpe, id_pieces, vocabulary_text
 
 #: Bytes of a document that one entry of the state vectors covers.
 STRETCH = 2048
@@ -36,23 +33,6 @@ STRETCH = 2048
 COMMON_PAIRS = 1 << 18
 
 
-class Pieces:
-    """Numbered byte strings, spelled out for whole arrays of numbers at once."""
-
-    def __init__(self, pieces: list[bytes]):
-        self.size = np.array([len(p) for p in pieces], np.int32)
-        self.start = np.cumsum(self.size, dtype=np.int32) - self.size
-        self.flat = np.frombuffer(b"".join(pieces), np.uint8)
-
-    def spell(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(the strings one after another, where each of them ends)."""
-        size = self.size[numbers]
-        ends = np.cumsum(size, dtype=np.int32)
-        at = np.repeat(self.start[numbers] - ends + size, size)
-        at += np.arange(len(at), dtype=np.int32)
-        return self.flat[at], ends
-
-
 def model_pieces(model: SentencePieceProcessor) -> list[bytes]:
     """The bytes of every id of a sentencepiece model."""
     names = [model.id_to_piece(i) for i in range(model.vocab_size())]
@@ -63,29 +43,13 @@ class BothTokenizers:
     """Encodes texts with a byte-level BPE vocabulary (A) and a sentencepiece model (B)."""
 
     def __init__(self, vocabulary: str, model: bytes):
-        pieces = id_pieces(vocabulary)
-        special = {x["id"] for x in json.loads(vocabulary)["added_tokens"]}
-        ranks = {p: i for i, p in enumerate(pieces) if i not in special}
-        self.a = tiktoken.Encoding("a", pat_str=WORD, mergeable_ranks=ranks, special_tokens={})
+        self.a = ByteBpe(vocabulary)
         self.b = SentencePieceProcessor(model_proto=model)
-        self.vocabulary = vocabulary
-        self.pieces = Pieces(pieces), Pieces(model_pieces(self.b))
+        self.pieces = Pieces(id_pieces(vocabulary)), Pieces(model_pieces(self.b))
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a text in A and in B; it starts with the space that B adds."""
-        try:
-            a = self.a.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
-        except ValueError:
-            a = self._encode_slowly(text)
-        return a, np.array(self.b.encode(text[1:]), np.int32)
-
-    def _encode_slowly(self, text: str) -> np.ndarray:
-        """Also splits texts with a million spaces in a row, which are too much for the fast encoder."""
-        plain = Tokenizer.from_str(self.vocabulary)
-        plain.no_truncation()
-        plain.no_padding()
-        plain.encode_special_tokens = True
-        return np.array(plain.encode(text, add_special_tokens=False).ids, np.int32)
+        return self.a.encode(text), np.array(self.b.encode(text[1:]), np.int32)
 
 
 def common_ends(a: np.ndarray, b: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
