@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from marquee.llm.tables import labelled_sample
 from marquee.llm.text_batches import PUNCTUATION, WHITE_SPACE, Words, bounded, flat_bytes, limit_batches
 from marquee.session import checkpoint_root
 
@@ -139,28 +140,26 @@ def tree_rules(forest) -> list[Rule]:
 def fit_rules(labelled: DataFrame, max_rows: int = 40_000, trees: int = 12, depth: int = 3, penalty: float = 0.002) -> RuleEnsemble:
     """Fit on rows of ``STATISTICS`` with a ``label`` of 0 or 1.
 
-    At most about ``max_rows`` rows are used, chosen by a hash of their values.
+    About ``max_rows`` rows are used at most, with both labels among them.
     With no labelled row the score is 0.5 everywhere; with a single class it is
     the smoothed share of that class.
     """
-    labelled = labelled.filter("label in (0, 1)").select(*STATISTICS, F.col("label").cast("double").alias("label"))
+    labelled = labelled.filter("label in (0, 1)").select(*STATISTICS, F.col("label").cast("int").alias("label"))
     counts = {int(r["label"]): r["count"] for r in labelled.groupBy("label").count().collect()}
-    n = sum(counts.values())
     if len(counts) < 2:
         return RuleEnsemble(float(np.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1))), ())
-    if n > max_rows:
-        labelled = labelled.filter(F.pmod(F.xxhash64(*STATISTICS), F.lit(1_000_000)) < int(1_000_000 * max_rows / n))
+    labelled, _ = labelled_sample(labelled, counts, max_rows)
     # Trees draw their samples by partition and order, so both follow from the rows: fitting again gives the same model.
     labelled = labelled.repartition(6, *STATISTICS).sortWithinPartitions(*STATISTICS, "label")
     sample = VectorAssembler(inputCols=list(STATISTICS), outputCol="statistics").transform(labelled).persist()
-    forest = RandomForestClassifier(featuresCol="statistics", numTrees=trees, maxDepth=depth, seed=7).fit(sample)
+    forest = RandomForestClassifier(featuresCol="statistics", weightCol="weight", numTrees=trees, maxDepth=depth, seed=7).fit(sample)
     rules = tree_rules(forest)
     if not rules:
         sample.unpersist()
         return RuleEnsemble(float(np.log(counts[1] / counts[0])), ())
-    held = sample.select("label", F.array([rule.holds().cast("double") for rule in rules]).alias("held"))
-    held = held.select("label", array_to_vector("held").alias("rules")).persist()
-    lasso = LogisticRegression(featuresCol="rules", elasticNetParam=1.0, regParam=penalty, maxIter=60, standardization=False).fit(held)
+    held = sample.select("label", "weight", F.array([rule.holds().cast("double") for rule in rules]).alias("held"))
+    held = held.select("label", "weight", array_to_vector("held").alias("rules")).persist()
+    lasso = LogisticRegression(featuresCol="rules", weightCol="weight", elasticNetParam=1.0, regParam=penalty, maxIter=60, standardization=False).fit(held)
     held.unpersist()
     sample.unpersist()
     weights = lasso.coefficients.toArray()

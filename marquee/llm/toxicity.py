@@ -21,6 +21,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.tables import labelled_sample
 from marquee.llm.text_batches import bounded, flat_bytes, limit_batches
 
 #: Letters that each look-alike character may stand for.
@@ -159,8 +160,7 @@ class ToxicityModel:
         self.curve, self.intercept = (0.0, 0.0, 0.0), float(np.log((toxic + 1) / (clean + 1)) if clean + toxic else 0.0)
         if not clean or not toxic:
             return
-        share = min(1.0, max_rows / (clean + toxic))
-        sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).persist()
+        sample, share = labelled_sample(labelled, counts, max_rows)
         language = self.language
 
         def terms(batches):
@@ -170,16 +170,15 @@ class ToxicityModel:
                 yield pa.RecordBatch.from_arrays([pa.array([t for t, _ in found], pa.binary()), pa.array([y for _, y in found], pa.int32())], ["term", "label"])
 
         with_term = sample.mapInArrow(terms, "term binary, label int").groupBy("term").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-        weight = F.log((F.col("toxic") + 0.1) / (share * toxic + 1)) - F.log((F.col("clean") + 0.1) / (share * clean + 1))
+        weight = F.log((F.col("toxic") + 0.1) / (share[1] * toxic + 1)) - F.log((F.col("clean") + 0.1) / (share[0] * clean + 1))
         # Evidence grows with the number of texts; rare terms say little.
         evidence = F.abs(weight) * F.sqrt(F.col("toxic") + F.col("clean"))
         chosen = with_term.filter("toxic + clean >= 3").select("term", weight.alias("weight"), evidence.alias("evidence")).filter("abs(weight) > 1.5")
         self.weights = {bytes(r["term"]): r["weight"] for r in chosen.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()}
-        sums = VectorAssembler(inputCols=list(self.SUMS), outputCol="sums").transform(self.sums(sample, ["label"])).persist()
-        fitted = LogisticRegression(featuresCol="sums", labelCol="label", regParam=0.001, maxIter=50).fit(sums)
+        sums = VectorAssembler(inputCols=list(self.SUMS), outputCol="sums").transform(self.sums(sample, ["label", "weight"])).persist()
+        fitted = LogisticRegression(featuresCol="sums", labelCol="label", weightCol="weight", regParam=0.001, maxIter=50).fit(sums)
         self.curve, self.intercept = tuple(fitted.coefficients.toArray().tolist()), float(fitted.intercept)
         sums.unpersist()
-        sample.unpersist()
 
     def sums(self, docs: DataFrame, keep: list[str]) -> DataFrame:
         """The columns ``keep`` of every row, with total, highest and lowest weight of its text's terms."""
@@ -208,7 +207,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
     A document is held out of the fit if the CRC-32 of its id is divisible by
     5. Null and empty texts score as texts without any known term; repeated
-    rows score alike.
+    rows score alike. Texts of any length count as a whole, and other columns
+    are ignored.
     """
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))

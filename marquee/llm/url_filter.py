@@ -1,17 +1,16 @@
 """Allow or block URLs: by rules where one fits, else by trees over the URL's form.
 
 The trees see only lexical features: lengths, depth, share of digits, entropy
-of the characters, number of parameters, how often URLs with the same host
-suffix were blocked, and how many words of the host are typical of blocked ones.
-They are boosted on labelled URLs. What the rules cover is no example for them:
+of the characters, number of parameters, and how often URLs with the same host
+suffix were blocked. They are boosted on labelled URLs. What the rules cover is no example for them:
 a rule picks sites and sections, so its verdicts say nothing about other URLs.
 """
 
 from __future__ import annotations
 
+import random
 import string
 from dataclasses import dataclass
-from itertools import cycle, product
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -20,15 +19,12 @@ from pyspark.sql import functions as F
 
 FEATURES = (
     "url_length", "host_length", "host_labels", "host_hyphens", "path_depth", "digit_share", "entropy", "parameters",
-    "suffix_blocked", "suffix_seen", "blocked_words",
+    "suffix_blocked", "suffix_seen",
 )
 
 #: Host suffixes are counted in this many buckets, so their table is small enough to send to every task.
 SUFFIX_BUCKETS = 4096
 
-#: At most so many words count as typical of blocked hosts.
-MAX_WORDS = 2000
-
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -59,10 +55,6 @@ def _suffix_bucket() -> Column:
     return F.pmod(F.xxhash64(F.substring_index("host", ".", -1)), F.lit(SUFFIX_BUCKETS))
 
 
-def _host_words() -> Column:
-    return F.array_distinct(F.split("host", r"[^\p{L}]+"))
-
-
 def _lexical(urls: DataFrame) -> DataFrame:
     """Adds the features that depend on the URL alone."""
     url, length = F.coalesce("url", F.lit("")), F.greatest(F.length(F.coalesce("url", F.lit(""))), F.lit(1))
@@ -78,7 +70,7 @@ def _lexical(urls: DataFrame) -> DataFrame:
 class UrlJudge:
     """Boosted trees and the suffix table they were fitted with."""
 
-    def __init__(self, labelled: DataFrame, max_rows: int = 50_000, rounds: int = 10, depth: int = 4):
+    def __init__(self, labelled: DataFrame, max_rows: int = 50_000, rounds: int = 20, depth: int = 4):
         """Fit on ``labelled`` (url, host, path, blocked); about ``max_rows`` rows at most, chosen by a hash of the URL."""
         labelled = labelled.filter("blocked is not null")
         counts = {r["blocked"]: r["count"] for r in labelled.groupBy("blocked").count().collect()}
@@ -89,12 +81,6 @@ class UrlJudge:
         self.suffixes = labelled.groupBy(_suffix_bucket().alias("bucket")).agg(
             ((F.sum("blocked") + 1) / (F.count("*") + 2)).alias("suffix_blocked"), F.log1p(F.count("*")).alias("suffix_seen")
         ).persist()
-        # A word is typical if it occurs in several hosts and nearly all their URLs are blocked.
-        words = labelled.select("host", "blocked", F.explode(_host_words()).alias("word")).filter("word <> ''").groupBy("word").agg(
-            F.avg("blocked").alias("share"), F.countDistinct("host").alias("hosts")
-        )
-        typical = words.filter("hosts > 1 and share > 0.9").orderBy(F.desc("hosts"), "word").limit(MAX_WORDS)
-        self.words = [r["word"] for r in typical.collect()]
         chosen = min(1.0, max_rows / sum(counts.values()))
         sample = labelled.filter(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < int(chosen * 1_000_000))
         trees = GBTClassifier(labelCol="blocked", maxIter=rounds, maxDepth=depth, seed=3)
@@ -103,8 +89,6 @@ class UrlJudge:
     def _features(self, urls: DataFrame) -> DataFrame:
         joined = _lexical(urls).join(F.broadcast(self.suffixes), "bucket", "left")
         joined = joined.fillna({"suffix_blocked": 0.5, "suffix_seen": 0.0})
-        typical = F.array(*map(F.lit, self.words)).cast("array<string>")
-        joined = joined.withColumn("blocked_words", F.size(F.array_intersect(_host_words(), typical)))
         return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(joined)
 
     def judge(self, urls: DataFrame) -> DataFrame:
@@ -143,33 +127,32 @@ PAGE_RULES = (
 )
 
 
-#: What sites to block and sites to allow are called. Words that go with either follow in ``_NEUTRAL``.
-_UNWANTED = (
-    "casino poker roulette slots jackpot lottery bets betting gambling pills pharmacy viagra steroids adult porn xxx escorts camgirls "
-    "spam scam phishing malware warez cracks ads adserver banners popups clicks tracker replica payday"
-).split()
-_WANTED = (
-    "library school museum garden weather news history science music recipes travel health sports chess books maps forum wiki blog "
-    "university hospital church theatre bakery cycling hiking astronomy gallery archive parish radio opera"
-).split()
-_NEUTRAL = "best free cheap online city world club farm".split()
-
-
-def example_urls(spark: SparkSession) -> DataFrame:
-    """(url, blocked) of made-up URLs, labelled by what their host is called.
+def example_urls(spark: SparkSession, rows: int = 8000, seed: int = 11) -> DataFrame:
+    """(url, blocked) of made-up URLs in equal numbers, labelled by how they are built.
 
-    Both labels occur with every suffix, subdomain and form of path, with and
-    without hyphens, so only the name tells them apart.
+    Blocked ones look machine-made in one of four ways: names chained with
+    hyphens, hosts full of digits, long lists of parameters, or deep paths of
+    random characters. All names are random syllables, and both labels occur
+    under every suffix and subdomain, so nothing but the form tells them apart.
     """
-    forms = cycle(product(("", "www.", "m.", "blog."), ("", "/", "/en/{}", "/de/{}/", "/fr/{}.html", "/a/b?page=2&ref={}", "/es/{}?utm_source=feed")))
-    rows = []
-    for wanted, unwanted in zip(_WANTED, _UNWANTED, strict=True):
-        pairs = [("{}", "")] + [(form, x) for x in _NEUTRAL for form in ("{}-{}", "{1}-{0}")]
-        for (form, other), suffix in product(pairs, ("com", "net", "org")):
-            subdomain, path = next(forms)
-            for name, blocked in ((wanted, 0), (unwanted, 1)):
-                rows.append((f"https://{subdomain}{form.format(name, other)}.example.{suffix}{path.format(len(rows) // 2)}", blocked))
-    return spark.createDataFrame(rows, "url string, blocked int")
+    rng = random.Random(seed)
+    name = lambda: "".join(rng.choice("bdfghklmnprst") + rng.choice("aeiou") for _ in range(rng.randint(2, 4)))
+    noise = lambda n: "".join(rng.choices(string.ascii_letters + string.digits, k=n))
+    found = []
+    for i in range(rows):
+        host, path = name(), "/".join(["", *(name()[: rng.choice((2, 8))] for _ in range(rng.randint(0, 2))), rng.choice((name(), str(rng.randrange(10**5)), ""))])
+        path += rng.choice(("", "", "/", ".html", "?page=2", f"?page={rng.randrange(50)}&ref={name()}", f"?source={name()}", "#top"))
+        kind = rng.randrange(4) if i % 2 else None
+        if kind == 0:
+            host = "-".join([host, *(name() for _ in range(rng.randint(1, 3)))])
+        elif kind == 1:
+            host += str(rng.randrange(10**4, 10**9))
+        elif kind == 2:
+            path = path.partition("?")[0] + "?" + "&".join(f"{name()[:3]}={noise(rng.randint(1, 12))}" for _ in range(rng.randint(4, 9)))
+        elif kind == 3:
+            path = "/" + "/".join(noise(rng.randint(8, 24)) for _ in range(rng.randint(3, 7)))
+        found.append((f"https://{rng.choice(('', '', 'www.', 'm.', 'blog.'))}{host}.example.{rng.choice(('com', 'net', 'org'))}{path}", i % 2))
+    return spark.createDataFrame(found, "url string, blocked int")
 
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """Text statistics against plain counting, rules against plain evaluation, and held-out accuracy."""
 
 import math
+import random
 
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 
-from marquee.llm.quality_rules import STATISTICS, Rule, RuleEnsemble, document_quality, keep_good_texts, text_statistics
+from marquee.llm.quality_rules import STATISTICS, Rule, RuleEnsemble, document_quality, fit_rules, keep_good_texts, text_statistics, tree_rules
 
 
 def test_statistics_match_plain_counting():
@@ -51,3 +54,28 @@ def test_filter_keeps_columns_and_odd_rows(spark):
     assert set(range(1, 60, 2)) <= set(ids) and not set(range(0, 60, 2)) & set(ids) and ids.count(72) == 2
     assert keep_good_texts(docs, labels.limit(0)).count() == len(rows)
     assert keep_good_texts(docs.limit(0), labels).count() == 0
+
+
+def test_many_repeated_labelled_rows(spark):
+    # Two texts repeat far beyond the bound; the rarer one is bad.
+    rows = [(*([0.1] * len(STATISTICS)), 1)] * 9000 + [(*([0.7] * len(STATISTICS)), 0)] * 600
+    frame = spark.createDataFrame(rows, ", ".join(f"{s} double" for s in STATISTICS) + ", label int")
+    for bound in (1200, 100_000):
+        model = fit_rules(frame, max_rows=bound)
+        scores = {r[0]: r[1] for r in frame.select("label", model.score()).distinct().collect()}
+        assert scores[1] > 0.9 and scores[0] < 0.3
+
+
+def test_paths_of_trees_are_rules(spark):
+    rng = random.Random(2)
+    rows = [tuple(rng.random() for _ in STATISTICS) for _ in range(400)]
+    labels = [int(r[0] > 0.5 and r[3] < 0.6) for r in rows]
+    frame = spark.createDataFrame([(*r, y) for r, y in zip(rows, labels, strict=True)], ", ".join(f"{s} double" for s in STATISTICS) + ", label int")
+    data = VectorAssembler(inputCols=list(STATISTICS), outputCol="f").transform(frame)
+    forest = RandomForestClassifier(featuresCol="f", numTrees=3, maxDepth=3, seed=1).fit(data)
+    rules = tree_rules(forest)
+    assert len({r.tests for r in rules}) == len(rules)
+    # Each row passes one node of every level of a tree: its leaves' rules hold for exactly one path a tree.
+    longest = [r for r in rules if not any(r.tests == other.tests[:-1] for other in rules)]
+    holds = data.select([r.holds().cast("int").alias(f"r{i}") for i, r in enumerate(longest)]).collect()
+    assert all(1 <= sum(row) <= 3 for row in holds) and max(map(sum, holds)) == 3

@@ -4,7 +4,9 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from marquee.llm.tables import labelled_sample
 from marquee.llm.toxicity import _CLASS, DISGUISED, LOOK_ALIKES, LanguageModel, Terms, ToxicityModel, document_toxicity
 
 
@@ -69,3 +71,20 @@ def test_odd_rows(spark):
     assert len(scores) == 44 and scores[None] > 0.5 and scores[None] > scores[51] > scores[0] and scores[1] > 0.5 > scores[0]
     assert {r.score for r in ToxicityModel(docs, docs.limit(0)).score(docs, ["doc_id"]).collect()} == {0.5}
     assert ToxicityModel(docs.limit(0), docs.limit(0)).score(docs.limit(0), ["doc_id"]).collect() == []
+
+
+def test_many_repeated_labelled_rows(spark):
+    # Made-up texts: two of them repeat far beyond the bound.
+    rows = [("you idiot", 1)] * 1500 + [("good day to you", 0)] * 6000
+    docs = spark.createDataFrame(rows, "text string, label int")
+    for bound in (300, 20_000):
+        scores = {r.label: r.score for r in ToxicityModel(docs, docs, max_rows=bound).score(docs, ["label"]).distinct().collect()}
+        assert scores[1] > 0.5 > scores[0]
+
+
+def test_the_sample_is_bounded_and_holds_both_labels(spark):
+    rows = spark.range(50_000).select(F.when(F.col("id") % 5000 == 0, 1).otherwise(0).alias("label"), F.lit("same").alias("text"))
+    drawn, shares = labelled_sample(rows, {0: 49_990, 1: 10}, 5000)
+    counts = dict(drawn.groupBy("label").count().collect())
+    assert counts[1] == 10 and 4600 < counts[0] < 5400 and shares[1] == 1
+    assert abs(drawn.filter("label = 1").first().weight - 0.1) < 1e-9

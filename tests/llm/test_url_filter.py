@@ -3,7 +3,7 @@
 import random
 import re
 
-from marquee.llm.url_filter import PAGE_RULES, UrlJudge, UrlRule, example_urls, judge_urls, judged_pages, url_parts
+from marquee.llm.url_filter import FEATURES, PAGE_RULES, UrlJudge, UrlRule, example_urls, judge_urls, judged_pages, url_parts
 
 
 def plain(url):
@@ -44,14 +44,17 @@ def test_trees_generalise(spark):
     assert sum(r.blocked == r.prediction for r in out) > 0.97 * len(out)
 
 
-def test_verdicts_outside_the_rules(spark, medium):
-    # Made-up hosts that the labelled URLs do not hold; both kinds occur under both suffixes.
-    allowed, blocked = ("thonder", "m.oak-street", "www.chess-friends", "old-town-museum"), ("casino-royal", "m.poker-night", "www.discount-pills", "viagra24")
-    urls = [(f"http://{h}.example.{s}/en/{i}", v) for v, hosts in (("allow", allowed), ("block", blocked)) for i, h in enumerate(hosts) for s in ("com", "org")]
+def test_verdicts_follow_from_the_form(spark, medium):
+    # Made-up URLs with names that no example holds; each form occurs under every suffix.
+    allowed = ("thonder.example.{}/en/12", "m.chess.example.{}/", "www.quilts.example.{}/de/881?page=2&ref=x", "zoology.example.{}/fr/4.html")
+    blocked = ("quick-win-now.example.{}/en/12", "m.xyz8842719.example.{}/", "www.quilts.example.{}/a?q=Zx81kQ&w=77ab2&e=kk19Za&r=0aXd&t=9911", "zoology.example.{}/aX81kkQz0/Zm1n2b3V4/81jjKq0/zz0Qk1M8")
+    urls = [("http://" + u.format(s), v) for v, forms in (("allow", allowed), ("block", blocked)) for u in forms for s in ("com", "net", "org")]
     examples = example_urls(spark)
     assert not {url_host(u) for u, _ in urls} & {url_host(r.url) for r in examples.collect()}
-    got = judge_urls(spark.createDataFrame(urls, "url string, page_id string"), PAGE_RULES, labelled=examples).collect()
-    assert all(r.rule is None and r.verdict == r.page_id for r in got) and len(got) == len(urls)
+    got = judge_urls(spark.createDataFrame(urls, "url string, page_id string"), (), labelled=examples).collect()
+    assert [r for r in got if r.verdict != r.page_id] == [] and len(got) == len(urls)
+    weights = dict(zip(FEATURES, UrlJudge(url_parts(examples)).model.featureImportances.toArray(), strict=True))
+    assert sum(w > 0.02 for w in weights.values()) >= 5 and max(weights.values()) < 0.7
     by_suffix = {(r.host.rsplit(".")[-1], r.verdict) for r in judged_pages(spark, medium).filter("rule is null").collect()}
     assert {("com", "allow"), ("com", "block"), ("org", "allow")} <= by_suffix
 
