@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.tables import stored
 from marquee.llm.text_batches import LOWER, PUNCTUATION, Words, bounded, flat_bytes, limit_batches, mix
 
 #: Offsets of the hashed words of each seed, for 13 words with up to two replacements.
@@ -83,10 +84,12 @@ def _binary(rows: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(rows)])
 
 
-def _benchmark_seeds(benchmark: DataFrame) -> DataFrame:
+def _benchmark_seeds(benchmark: DataFrame, least_words: int) -> DataFrame:
     def run(batches):
         for batch in bounded(batches, "text"):
             seed, text, _, around, sizes, kind = _seeds(batch.column("text"), outside=1)
+            long = sizes[text] >= least_words
+            seed, text, around, kind = seed[long], text[long], around[long], kind[long]
             needed = np.where(sizes < SHORTEST, sizes, np.ceil(AGREEMENT * np.minimum(sizes, OVERLAP))).astype(np.int32)[text]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(seed), batch.column("item_id").take(pa.array(text)), _binary(around), pa.array(needed), pa.array(kind)],
@@ -107,20 +110,22 @@ def _filter_words(seeds: DataFrame) -> np.ndarray:
     return words.view(np.uint64)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 1) -> DataFrame:
     """(doc_id, item_id, first_word, agreeing_words, hits) of every text and benchmark item that share a passage.
 
     They do if, at some alignment, at least 80 % of 13 consecutive words agree
     (of all words, for items with 8 to 12). Shorter items must occur word for
     word; an item of one common word is thus found in every text that has it.
-    ``first_word`` is the position of the first verified hit in the text.
+    Items of fewer than ``least_words`` words are not looked for.
+    ``first_word`` is the position of the first verified hit in the text, and
+    ``hits`` counts them; an item that must occur word for word counts once.
 
     Null and empty texts match nothing; rows without an id are reported under
     a null id; repeated rows and items are reported once. Other columns are
     ignored.
     """
     limit_batches(docs.sparkSession)
-    seeds = _benchmark_seeds(benchmark).distinct().persist()
+    seeds = stored(_benchmark_seeds(benchmark, least_words).distinct(), "benchmark-seeds")
     known = _filter_words(seeds)
     kinds = {r["kind"] for r in seeds.select("kind").distinct().collect()}
 
@@ -130,10 +135,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     def search(batches):
         for batch in bounded(batches, "text"):
-            seed, text, position, around, _, _ = _seeds(batch.column("text"), outside=0, kinds=kinds, chosen=passes)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(seed), batch.column("id").take(pa.array(text)), pa.array(position), _binary(around)], ["seed", "id", "position", "words"]
-            )
+            seed, text, position, around, _, kind = _seeds(batch.column("text"), outside=0, kinds=kinds, chosen=passes)
+            # A short item may be a common word: its first place in a text is enough.
+            short = np.flatnonzero(kind >= len(MASKS) + len(SHORT_MASKS))
+            _, first = np.unique(np.stack([text[short], seed[short]]), axis=1, return_index=True)
+            kept = np.sort(np.concatenate([np.setdiff1d(np.arange(len(seed)), short), short[first]]))
+            columns = [pa.array(seed[kept]), batch.column("id").take(pa.array(text[kept])), pa.array(position[kept]), _binary(around[kept])]
+            yield pa.RecordBatch.from_arrays(columns, ["seed", "id", "position", "words"])
 
     def verify(batches):
         for batch in batches:
@@ -154,14 +162,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     )
 
 
-def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def drop_leaked(docs: DataFrame, benchmark: DataFrame, least_words: int = 5) -> DataFrame:
     """The rows of ``docs`` whose text holds no benchmark passage, columns unchanged.
 
+    Items of fewer than ``least_words`` words, such as the answer "yes", are
+    everyday language and cost no text its place.
     Texts are told apart by a hash of their content, so repeated rows and rows
     without an id are judged like all others.
     """
     key = F.xxhash64("text")
-    leaked = find_leaks(docs.select(key.alias("leaked"), "text"), benchmark, "leaked").select("leaked").distinct()
+    leaked = find_leaks(docs.select(key.alias("leaked"), "text"), benchmark, "leaked", least_words=least_words).select("leaked").distinct()
     return docs.join(leaked.hint("shuffle_hash"), key == leaked["leaked"], "left_anti")
 
 

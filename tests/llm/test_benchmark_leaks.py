@@ -83,3 +83,11 @@ def test_filter_drops_leaks_only(spark):
     assert sorted(map(str, kept.collect())) == sorted(map(str, docs.filter("text is null or text = 'clean text'").collect()))
     assert drop_leaked(docs, spark.createDataFrame([], "item_id long, text string")).count() == 5
     assert drop_leaked(docs.limit(0), spark.createDataFrame([(1, item)], "item_id long, text string")).count() == 0
+
+
+def test_short_items_cost_little(spark):
+    docs = spark.createDataFrame([(1, "yes " * 5000), (2, "no yes"), (3, "it is a plain answer of six")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Yes"), (2, "a plain answer of six")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.first_word, r.hits) for r in find_leaks(docs, items).collect()} == {(1, 1, 0, 1), (2, 1, 1, 1), (3, 2, 2, 1)}
+    assert {r.doc_id for r in drop_leaked(docs, items).collect()} == {1, 2}
+    assert {r.doc_id for r in drop_leaked(docs, items, least_words=1).collect()} == set()
