@@ -33,8 +33,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that hold a benchmark passage."""
-    return benchmark_leaks.drop_leaked(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    """Drops documents that hold a benchmark passage of five words or more."""
+    return benchmark_leaks.drop_leaked(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), least_words=5)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
