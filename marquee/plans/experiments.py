@@ -1,4 +1,4 @@
-"""Experiments beside the plain hold-out test: revenue intervals, and training on the past alone."""
+"""Experiments beside the plain hold-out test: revenue intervals, training on the past alone, and the choice of forest settings."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from marquee.operators import evaluation, features
 from marquee.operators.features import FeatureColumns
 from marquee.plans.catalog import extended_rows, graded_catalog
 from marquee.plans.chart import matched_chart
-from marquee.plans.modelling import SEED, TEST_FRACTION, forest_grade, grade_predictions, one_vs_rest_grade, prepare, save
+from marquee.plans.modelling import GRADES, SEED, TEST_FRACTION, forest_grade, grade_predictions, one_vs_rest_grade, prepare, save
 from marquee.session import scratch_path
 from marquee.sources.tables import Sources
 
@@ -106,3 +106,57 @@ def decade_backtest(spark: SparkSession, folder: str, output_path: str | None =
     results = backtest(graded_catalog(spark, folder))
     results.write.parquet(output_path or scratch_path(spark, "decade-backtest"))
     return results
+
+
+def tune_forest(graded: DataFrame, trees: tuple[int, ...] = (20, 100), depths: tuple[int, ...] = (5, 10), folds: int = 3) -> DataFrame:
+    """Accuracy of the grade forest per setting and fold; ``chosen`` marks the setting with the best mean.
+
+    A hash deals the films into folds. Each fold is predicted by forests fitted on
+    the others, and their feature stages are fitted once for all settings. Folds
+    are worked on side by side. A fold without rows has no accuracy.
+    """
+    spark = graded.sparkSession
+    fold = (F.floor(features.seeded_unit(SEED, "movie_id") * folds) + 1).cast("int")
+    rows = graded.withColumn("fold", fold)
+    counts = {(r["fold"], r["profit_grade"]): r["count"] for r in rows.groupBy("fold", "profit_grade").count().collect()}
+    settings = [(t, d) for t in sorted(trees) for d in sorted(depths)]
+
+    def measured(held: int) -> list[tuple]:
+        train = {g: sum(n for (f, grade), n in counts.items() if f != held and grade == g) for g in GRADES}
+        test = {g: counts.get((held, g), 0) for g in GRADES}
+        sizes = (held, sum(train.values()), sum(test.values()))
+        seen = [g for g in GRADES if train[g]]
+        if len(seen) < 2 or not sizes[2]:
+            # There is nothing to fit or to predict: the only grade seen is the prediction.
+            accuracy = sum(test[g] for g in seen) / sizes[2] if sizes[2] else None
+            return [(*s, *sizes, accuracy) for s in settings]
+        prepared = prepare(rows.withColumn("side", F.when(F.col("fold") == held, "test").otherwise("train")), "profit_grade")
+        found = []
+        for t, d in settings:
+            fitted = forest_grade(prepared.table, t, d, prepared)
+            found.append((t, d, *sizes, evaluation.accuracy(grade_predictions(fitted, fitted.test), label="profit_grade", prediction="predicted_grade")))
+        prepared.release()
+        return found
+
+    with ThreadPoolExecutor(folds) as pool:
+        results = [r for found in pool.map(measured, range(1, folds + 1)) for r in found]
+    total = {s: sum(r[5] or 0.0 for r in results if r[:2] == s) for s in settings}
+    best = min(settings, key=lambda s: (-total[s], s))
+    return spark.createDataFrame(
+        [(*r, r[:2] == best) for r in results], "trees int, depth int, fold int, train_rows bigint, test_rows bigint, accuracy double, chosen boolean"
+    )
+
+
+def forest_tuning(spark: SparkSession, folder: str, output_path: str | None = None, model_path: str | None = None) -> DataFrame:
+    """The grade forest's number of trees and depth chosen by cross-validation.
+
+    The chosen setting is fitted on all rows and saved, and so is the table of results.
+    """
+    graded = graded_catalog(spark, folder)
+    results = tune_forest(graded)
+    root = scratch_path(spark, "forest-tuning")
+    results.write.parquet(output_path or f"{root}/results")
+    best = results.filter("chosen").first()
+    if graded.select("profit_grade").distinct().count() > 1:
+        save(forest_grade(graded.withColumn("side", F.lit("train")), best["trees"], best["depth"]), model_path or f"{root}/model")
+    return results

@@ -105,12 +105,13 @@ def _indicator_slots(graded: DataFrame) -> tuple[DataFrame, int]:
     return slots.union(genres.select(F.lit(MULTI), "token", F.col("slot") + width, "films")), width + genres.count()
 
 
-def _quartiles(graded: DataFrame, slots: DataFrame, exact: bool) -> DataFrame:
-    """(slot, feature, q1, q3, scale) of every slot.
+def _with_scale(quartiles: DataFrame) -> DataFrame:
+    """Adds ``scale``, by which a feature is multiplied: the inverse of its quartile range, or 0 if that is empty."""
+    return quartiles.withColumn("scale", F.when(F.col("q3") == F.col("q1"), F.lit(0.0)).otherwise(1.0 / (F.col("q3") - F.col("q1"))))
 
-    An indicator's quartiles follow from the number of rows that have it, so only
-    the twelve numbers of each row are looked at.
-    """
+
+def numeric_quartiles(graded: DataFrame, exact: bool = True) -> DataFrame:
+    """(slot, feature, q1, q3, scale) of the twelve numbers."""
     long = graded.select(F.posexplode(F.array(*[F.col(c).cast("double") for c in NUMERIC_FEATURES])).alias("slot", "value"))
     if exact:
         numeric = values_at_ranks(long, ["slot"], "value", {"q1": 0.25, "q3": 0.75})
@@ -118,12 +119,20 @@ def _quartiles(graded: DataFrame, slots: DataFrame, exact: bool) -> DataFrame:
         numeric = long.groupBy("slot").agg(
             F.percentile_approx("value", 0.25, 10_000).alias("q1"), F.percentile_approx("value", 0.75, 10_000).alias("q3")
         )
-    numeric = numeric.select("slot", F.element_at(F.array(*[F.lit(n) for n in NUMERIC_FEATURES]), F.col("slot") + 1).alias("feature"), "q1", "q3")
+    names = F.array(*[F.lit(n) for n in NUMERIC_FEATURES])
+    return _with_scale(numeric.select(F.col("slot").cast("int"), F.element_at(names, F.col("slot") + 1).alias("feature"), "q1", "q3"))
+
+
+def _quartiles(graded: DataFrame, slots: DataFrame, exact: bool) -> DataFrame:
+    """(slot, feature, q1, q3, scale) of every slot.
+
+    An indicator's quartiles follow from the number of rows that have it, so only
+    the twelve numbers of each row are looked at.
+    """
     rows = graded.count()
     at = lambda p: (F.greatest(F.lit(1), F.ceil(F.lit(p) * rows)) > rows - F.col("films")).cast("double")
-    indicators = slots.select("slot", F.concat("column", F.lit("="), "value").alias("feature"), at(0.25).alias("q1"), at(0.75).alias("q3"))
-    scale = F.when(F.col("q3") == F.col("q1"), F.lit(0.0)).otherwise(1.0 / (F.col("q3") - F.col("q1")))
-    return numeric.union(indicators).select(F.col("slot").cast("int"), "feature", "q1", "q3", scale.alias("scale"))
+    indicators = slots.select(F.col("slot").cast("int"), F.concat("column", F.lit("="), "value").alias("feature"), at(0.25).alias("q1"), at(0.75).alias("q3"))
+    return numeric_quartiles(graded, exact).union(_with_scale(indicators))
 
 
 def feature_quartiles(spark: SparkSession, folder: str) -> DataFrame:

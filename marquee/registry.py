@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from marquee.plans import catalog, chart, deliveries, estimates, experiments, history, identity, modelling, people, profit, quality, typed
+from marquee.plans import (
+    catalog, chart, comparables, deliveries, drift, effects, estimates, experiments, history, identity, modelling, people, profit, quality, typed,
+)
 from marquee.streaming import deliveries as streaming
 
 JOBS = {
@@ -55,9 +57,11 @@ JOBS = {
     "profit_experiment": modelling.profit_experiment,
     "compare_models": modelling.compare_models,
     "single_feature_auc": modelling.single_feature_auc,
+    "profit_factor_effects": effects.profit_factor_effects,
     "class_probabilities": modelling.class_probabilities,
     "revenue_interval_experiment": experiments.revenue_interval_experiment,
     "decade_backtest": experiments.decade_backtest,
+    "forest_tuning": experiments.forest_tuning,
     "score_new_movies": modelling.score_new_movies,
     "landing_movie_records": deliveries.landing_movie_records,
     "landing_metadata_records": deliveries.landing_metadata_records,
@@ -67,7 +71,9 @@ JOBS = {
     "movies_upsert": deliveries.movies_upsert,
     "metadata_upsert": deliveries.metadata_upsert,
     "refreshed_graded_catalog": deliveries.refreshed_graded_catalog,
+    "grade_changes": deliveries.grade_changes,
     "film_history": history.film_history,
+    "delivery_drift": drift.delivery_drift,
     "chart_parse": chart.chart_parse,
     "chart_catalog_match": chart.chart_catalog_match,
     "chart_train_test_split": chart.chart_train_test_split,
@@ -77,6 +83,7 @@ JOBS = {
     "person_filmography": people.person_filmography,
     "frequent_costar_pairs": people.frequent_costar_pairs,
     "cast_track_record": people.cast_track_record,
+    "comparable_films": comparables.comparable_films,
     "film_identity_clusters": identity.film_identity_clusters,
     "approx_profit_deciles": estimates.approx_profit_deciles,
     "approx_distinct_titles": estimates.approx_distinct_titles,
@@ -85,4 +92,5 @@ JOBS = {
     "stream_unique_files": streaming.stream_unique_files,
     "stream_hourly_arrivals": streaming.stream_hourly_arrivals,
     "stream_new_movie_scores": streaming.stream_new_movie_scores,
+    "stream_breakeven_alerts": streaming.stream_breakeven_alerts,
 }

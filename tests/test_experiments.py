@@ -97,3 +97,23 @@ def test_rows_without_a_key_are_split_by_content(spark, odd):
     texts = spark.createDataFrame([(str(i) if i % 2 else None, "" if i % 3 else None) for i in range(4000)], "a string, b string").distinct()
     share = assign_side(texts, None).filter("side = 'test'").count() / texts.count()
     assert abs(share - 0.2) < 4 * (0.16 / texts.count()) ** 0.5
+
+
+def test_every_fold_is_predicted_once_per_setting(spark, small):
+    graded = graded_catalog(spark, small)
+    rows = experiments.tune_forest(graded, trees=(3, 2), depths=(2, 3)).collect()
+    total = graded.count()
+    assert len(rows) == 12 and all(r.train_rows + r.test_rows == total for r in rows)
+    sizes = {(r.fold, r.test_rows) for r in rows}
+    assert len(sizes) == 3 and sum(n for _, n in sizes) == total
+    means = Counter()
+    for r in rows:
+        means[r.trees, r.depth] += r.accuracy or 0
+    assert {(r.trees, r.depth) for r in rows if r.chosen} == {min(means, key=lambda s: (-means[s], s))}
+
+
+def test_tuning_without_rows_or_with_one_grade(spark, small):
+    graded = graded_catalog(spark, small)
+    assert {(r.test_rows, r.accuracy) for r in experiments.tune_forest(graded.limit(0)).collect()} == {(0, None)}
+    rows = experiments.tune_forest(graded.withColumn("profit_grade", F.lit("C"))).collect()
+    assert len(rows) == 12 and all(r.accuracy == 1 for r in rows if r.test_rows)
