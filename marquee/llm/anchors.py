@@ -6,6 +6,11 @@ occurrences of a passage always meet under the anchors of its windows, and a
 window whose anchor occurs nowhere else is unique. Neighbouring windows mostly
 share their anchor; such a run of windows is handled as one.
 
+A short gram can be frequent in very many different surroundings. So windows
+meet under a wider key: the anchor with the symbols before it or, where the
+window holds fewer of these, with those after it. One of the two always lies
+within the window, and it is about half as long as the window.
+
 The search for recurring windows has two steps. First only the runs' places
 and content hashes are grouped by anchor, which drops everything unique. Then
 the texts hand out just the passages under recurring anchors. Of equal runs only
@@ -26,7 +31,7 @@ from marquee.session import checkpoint_root, shuffle_partitions
 
 
 def anchor_runs(symbols: np.ndarray, first: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
-    """(text, start, count, anchor, content) of each run of windows of one text that share their anchor.
+    """(text, start, count, anchor, content) of each run of windows of one text that share their anchor, widened to one side.
 
     ``symbols`` are 64-bit values, ``first[i]:first[i + 1]`` those of text i.
     ``start`` is the run's first window within the text, ``count`` its number of
@@ -52,11 +57,15 @@ def anchor_runs(symbols: np.ndarray, first: np.ndarray, window: int, gram: int)
     counts = np.diff(first)[texts] - window + 1
     at = np.repeat(first[texts] - np.r_[0, np.cumsum(counts)[:-1]], counts) + np.arange(counts.sum())
     text = np.repeat(texts, counts)
+    # The anchor is widened by half of what else the window holds.
+    width = (window - gram) // 2
     place = place[at]
-    begin = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (text[1:] != text[:-1])])
+    wide = place - np.where(place - at >= width, width, 0)
+    begin = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (wide[1:] != wide[:-1]) | (text[1:] != text[:-1])])
     count, text, start = np.diff(np.r_[begin, len(at)]), text[begin], at[begin]
-    content = content_hashes(symbols, start, start + count + window - 1)
-    return text, start - first[text], count, grams[place[begin]].view(np.int64), content
+    wide = wide[begin]
+    content, anchor = np.split(content_hashes(symbols, np.r_[start, wide], np.r_[start + count + window - 1, wide + width + gram]), 2)
+    return text, start - first[text], count, anchor.view(np.int64), content
 
 
 def recurring_runs(docs: DataFrame, symbols_of, window: int, gram: int, batch_bytes: int = 4 << 20) -> DataFrame:

@@ -16,3 +16,12 @@ def test_a_passage_shared_by_all_partitions_is_handed_out_once(spark):
     # Runs at the passage's ends depend on the words around it; the others are the same in all 40 texts.
     inside = [bytes(r.passage) for r in found if bytes(r.passage).decode() in shared]
     assert inside and len(set(inside)) == len(inside)
+
+
+def test_a_frequent_phrase_brings_no_different_passages_together(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    phrase = " ".join(word() for _ in range(GRAM + 4))
+    rows = [(i, " ".join([*(word() for _ in range(30)), phrase, *(word() for _ in range(30))])) for i in range(300)]
+    docs = ranked_texts(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text")
+    assert recurring_runs(docs, _word_symbols, 20, GRAM).count() == 0
