@@ -30,7 +30,7 @@ from marquee.llm.text_batches import bounded, content_hashes, limit_batches, mix
 from marquee.session import checkpoint_root, shuffle_partitions
 
 
-def anchor_runs(symbols: np.ndarray, first: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
+def anchor_runs(symbols: np.ndarray, first: np.ndarray, window: int, gram: int, widened: bool = True) -> tuple[np.ndarray, ...]:
     """(text, start, count, anchor, content) of each run of windows of one text that share their anchor, widened to one side.
 
     ``symbols`` are 64-bit values, ``first[i]:first[i + 1]`` those of text i.
@@ -58,7 +58,7 @@ def anchor_runs(symbols: np.ndarray, first: np.ndarray, window: int, gram: int)
     at = np.repeat(first[texts] - np.r_[0, np.cumsum(counts)[:-1]], counts) + np.arange(counts.sum())
     text = np.repeat(texts, counts)
     # The anchor is widened by half of what else the window holds.
-    width = (window - gram) // 2
+    width = (window - gram) // 2 if widened else 0
     place = place[at]
     wide = place - np.where(place - at >= width, width, 0)
     begin = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (wide[1:] != wide[:-1]) | (text[1:] != text[:-1])])
@@ -68,7 +68,7 @@ def anchor_runs(symbols: np.ndarray, first: np.ndarray, window: int, gram: int)
     return text, start - first[text], count, anchor.view(np.int64), content
 
 
-def recurring_runs(docs: DataFrame, symbols_of, window: int, gram: int, batch_bytes: int = 4 << 20) -> DataFrame:
+def recurring_runs(docs: DataFrame, symbols_of, window: int, gram: int, batch_bytes: int = 4 << 20, widened: bool = True) -> DataFrame:
     """(key, runs) of the texts of ``docs`` (key, rank, text) that hold windows which may occur elsewhere.
 
     ``symbols_of`` turns an Arrow column of texts into the arguments of
@@ -82,7 +82,7 @@ def recurring_runs(docs: DataFrame, symbols_of, window: int, gram: int, batch_by
 
     def run(batches):
         for batch in bounded(batches, "text", batch_bytes):
-            text, start, count, anchor, content = anchor_runs(*symbols_of(batch.column("text")), window, gram)
+            text, start, count, anchor, content = anchor_runs(*symbols_of(batch.column("text")), window, gram, widened)
             rank, key = batch.column("rank").to_numpy()[text], batch.column("key").to_numpy()[text]
             # Rows with the same id are one place: its runs count once.
             order = np.lexsort((start, rank, content))

@@ -110,7 +110,7 @@ def repeated_places(passage: list[bytes], copies: np.ndarray, anchor: np.ndarray
 
 def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
     """(key, start, stop): bytes of ``docs`` (key, rank, text) covered by strings that also start elsewhere."""
-    runs = recurring_runs(docs, _byte_symbols, length, GRAM, batch_bytes=1 << 20)
+    runs = recurring_runs(docs, _byte_symbols, length, GRAM, batch_bytes=1 << 20, widened=False)
 
     def locate(table: pa.Table) -> pa.Table:
         rank, start, copies, anchor, key = (table.column(c).to_numpy() for c in ("rank", "start", "copies", "anchor", "key"))
