@@ -12,6 +12,7 @@ learned from labelled texts.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from os.path import commonprefix
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import labelled_sample
+from marquee.llm.tables import labelled_sample, stored
 from marquee.llm.text_batches import bounded, flat_bytes, limit_batches
 
 #: Letters that each look-alike character may stand for.
@@ -149,11 +150,14 @@ class ToxicityModel:
 
     SUMS = ("total", "highest", "lowest")
 
-    def __init__(self, docs: DataFrame, labelled: DataFrame, max_rows: int = 20_000, max_terms: int = 1 << 14):
-        """Count characters over ``docs`` (text); learn from ``labelled`` (text, label), about ``max_rows`` rows at most."""
+    def __init__(self, docs: DataFrame, labelled: DataFrame, max_rows: int = 20_000, max_terms: int = 1 << 14, with_text: Callable[[DataFrame], DataFrame] | None = None):
+        """Count characters over ``docs`` (text); learn from ``labelled`` (text, label), about ``max_rows`` rows at most.
+
+        ``with_text`` may add the texts to the rows drawn, so that ``labelled`` needs none and the others are never shuffled.
+        """
         limit_batches(docs.sparkSession)
         self.language = LanguageModel(character_counts(docs))
-        labelled = labelled.filter("label in (0, 1)").select("text", F.col("label").cast("int").alias("label"))
+        labelled = labelled.filter("label in (0, 1)").select(*(["text"] if with_text is None else [c for c in labelled.columns if c != "label"]), F.col("label").cast("int").alias("label"))
         counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
         clean, toxic = counts.get(0, 0), counts.get(1, 0)
         self.weights: dict[bytes, float] = {}
@@ -161,6 +165,8 @@ class ToxicityModel:
         if not clean or not toxic:
             return
         sample, share = labelled_sample(labelled, counts, max_rows)
+        if with_text is not None:
+            sample = stored(with_text(sample).select("text", "label", "weight"), "labelled-texts")
         language = self.language
 
         def terms(batches):
@@ -202,6 +208,16 @@ class ToxicityModel:
         return self.sums(docs, keep).select(*keep, (1 / (1 + F.exp(-total))).alias("score"))
 
 
+def drawn_texts(marked: DataFrame, drawn: DataFrame) -> DataFrame:
+    """``drawn`` rows with their ``text`` from ``marked``; both have doc_id and mark. A row drawn twice stays twice, whatever copies there are.
+
+    The drawn keys are few, so they are sent to the texts.
+    """
+    keys = drawn.select("doc_id", "mark").distinct()
+    texts = marked.join(F.broadcast(keys), ["doc_id", "mark"], "left_semi").groupBy("doc_id", "mark").agg(F.first("text").alias("text"))
+    return drawn.join(texts, ["doc_id", "mark"])
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, held_out, score, predicted) of every document.
 
@@ -213,6 +229,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    learned = docs.filter(~held_out).join(labels.filter("id is not null and label is not null"), F.col("doc_id") == F.col("id")).select("text", "label")
-    scored = ToxicityModel(docs, learned).score(docs, ["doc_id"])
+    # Rows are drawn by id and hash of the text; only the texts drawn are fetched.
+    marked = docs.withColumn("mark", F.xxhash64("text"))
+    learned = marked.filter(~held_out).join(labels.filter("id is not null and label is not null"), F.col("doc_id") == F.col("id")).select("doc_id", "mark", "label")
+    scored = ToxicityModel(docs, learned, with_text=lambda drawn: drawn_texts(marked, drawn)).score(docs, ["doc_id"])
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

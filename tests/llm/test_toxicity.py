@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.llm import toxicity
 from marquee.llm.tables import labelled_sample
-from marquee.llm.toxicity import _CLASS, DISGUISED, LOOK_ALIKES, LanguageModel, Terms, ToxicityModel, document_toxicity
+from marquee.llm.toxicity import _CLASS, DISGUISED, LOOK_ALIKES, LanguageModel, Terms, ToxicityModel, document_toxicity, drawn_texts
 
 
 def model_of(text):
@@ -88,3 +89,18 @@ def test_the_sample_is_bounded_and_holds_both_labels(spark):
     counts = dict(drawn.groupBy("label").count().collect())
     assert counts[1] == 10 and 4600 < counts[0] < 5400 and shares[1] == 1
     assert abs(drawn.filter("label = 1").first().weight - 0.1) < 1e-9
+
+
+def test_only_drawn_texts_are_fetched(spark):
+    # Made-up texts: id 1 has two texts, one of them twice.
+    marked = spark.createDataFrame([(1, "a"), (1, "b"), (1, "b"), (2, None), (3, "c")], "doc_id long, text string").withColumn("mark", F.xxhash64("text"))
+    drawn = marked.filter("doc_id < 3").select("doc_id", "mark", F.lit(1).alias("label"))
+    got = drawn_texts(marked, drawn)
+    assert sorted((r.doc_id, r.text or "") for r in got.collect()) == [(1, "a"), (1, "b"), (1, "b"), (2, "")]
+
+
+def test_labelled_rows_are_drawn_without_texts(spark, small, monkeypatch):
+    columns = []
+    monkeypatch.setattr(toxicity, "labelled_sample", lambda rows, *a: columns.append(rows.columns) or labelled_sample(rows, *a))
+    document_toxicity(spark, small)
+    assert columns == [["doc_id", "mark", "label"]]
